@@ -19,14 +19,22 @@ def parse_mdy_date(col: Column | str) -> Column:
     days that do not exist such as 02-30-22, give null.  The text is not
     trimmed.
     """
+    return date_from_parts(mdy_parts(col))
+
+
+def mdy_parts(col: Column | str) -> Column:
+    """[month, day, two-digit year] as text when the form matches, else null."""
     text = F.col(col) if isinstance(col, str) else col
-    ok = text.rlike(MDY_PATTERN)
-    month = F.regexp_extract(text, MDY_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(text, MDY_PATTERN, 2).try_cast("int")
-    yy = F.regexp_extract(text, MDY_PATTERN, 3).try_cast("int")
-    year = F.when(yy <= PIVOT_YEAR, yy + 2000).otherwise(yy + 1900)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(MDY_PATTERN), F.split(text, "-"))
+
+
+def date_from_parts(parts: Column | str) -> Column:
+    """The calendar date of ``mdy_parts`` output; null for days that do not exist."""
+    p = F.col(parts) if isinstance(parts, str) else parts
+    yy = p[2].cast("int")
+    year = yy + F.when(yy <= PIVOT_YEAR, F.lit(2000)).otherwise(F.lit(1900))
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, p[0].cast("int"), p[1].cast("int"), zero, zero, zero).cast("date")
 
 
 def calendar_columns(date: Column | str) -> dict[str, Column]:

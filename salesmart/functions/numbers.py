@@ -15,6 +15,17 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INF = float("inf")
 
 
+def number_text(col: Column | str) -> Column:
+    """The trimmed text when it is an ASCII decimal number, else ''; one regex pass."""
+    return F.regexp_extract(strip_space(col), "(" + NUMBER_PATTERN[:-1] + ")$", 1)
+
+
+def finite(value: Column | str) -> Column:
+    """Null for infinite values (text such as '1e999' overflows to infinity)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(v) < F.lit(_INF), v)
+
+
 def is_number(col: Column | str) -> Column:
     """True when the trimmed text is a finite ASCII decimal number; null input is false."""
     return F.coalesce(parse_number(col).isNotNull(), F.lit(False))
@@ -22,9 +33,7 @@ def is_number(col: Column | str) -> Column:
 
 def parse_number(col: Column | str) -> Column:
     """The trimmed text as a finite double, else null."""
-    text = strip_space(col)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    return finite(number_text(col).try_cast("double"))
 
 
 def parse_whole_number(col: Column | str) -> Column:

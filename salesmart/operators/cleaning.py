@@ -23,14 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import calendar_columns, parse_mdy_date
-from salesmart.functions.numbers import (
-    parse_number, parse_quantity, parse_whole_number, round_half_even,
-)
+from salesmart.functions.dates import calendar_columns, date_from_parts, mdy_parts
+from salesmart.functions.numbers import finite, number_text, round_half_even
 from salesmart.functions.text import normalize_text, strip_space
 from salesmart.schemas import (
-    DEFAULT_CURRENCY, FILL_LABELS, LINE_KEY, MONEY, RAW_COLUMNS,
-    SHIPPING_KEY_FIELDS, TEXT_COLUMNS, UNKNOWN,
+    DEFAULT_CURRENCY, FILL_LABELS, LINE_KEY, MONEY, SHIPPING_KEY_FIELDS,
+    TEXT_COLUMNS, TEXT_NULL_TOKENS, UNKNOWN,
 )
 from salesmart.sources.report import POSITION
 
@@ -75,26 +73,43 @@ def type_report(raw: DataFrame) -> DataFrame:
     """Normalise text and parse every typed field of raw report lines.
 
     Output: the 24 report fields under their clean names and types, plus the
-    trimmed date text and the file position.
+    trimmed date text and the file position.  Parsing runs in stages of
+    plain projections so that each trim, regex and cast is evaluated once
+    per value; Spark keeps the stages apart because later ones reuse the
+    earlier results.
     """
-    text = normalize_text_columns(raw)
-    return text.select(
-        parse_whole_number("index").alias("source_row_id"),
-        "order_id",
-        parse_mdy_date("order_date").alias("order_date"),
-        "status", "fulfilment", "sales_channel", "ship_service_level", "style", "sku",
-        "category", "size", "asin", "courier_status",
-        parse_quantity("qty").alias("qty"),
-        "currency",
-        parse_number("amount").alias("amount"),
-        "ship_city", "ship_state",
-        repair_postal_code("ship_postal_code").alias("ship_postal_code"),
-        "ship_country", "promotion_ids",
+    trimmed = raw.select(
+        *[strip_space(c).alias(c) for c in TEXT_COLUMNS],
+        number_text("index").alias("_n_index"),
+        number_text("qty").alias("_n_qty"),
+        number_text("amount").alias("_n_amount"),
+        mdy_parts("order_date").alias("_date_parts"),
         parse_b2b("b2b").alias("b2b"),
-        "fulfilled_by", "unnamed_22",
         strip_space("order_date").alias(RAW_DATE),
         POSITION,
     )
+    cast = trimmed.select(
+        *[F.when(~F.col(c).isin(TEXT_NULL_TOKENS), F.col(c)).alias(c) for c in TEXT_COLUMNS],
+        *[F.col(f"_n_{c}").try_cast("double").alias(f"_d_{c}") for c in ("index", "qty", "amount")],
+        date_from_parts("_date_parts").alias("order_date"),
+        "b2b", RAW_DATE, POSITION,
+    )
+    fin = cast.select(
+        *TEXT_COLUMNS, "order_date", "b2b", RAW_DATE, POSITION,
+        *[finite(f"_d_{c}").alias(f"_f_{c}") for c in ("index", "qty", "amount")],
+    )
+    return fin.select(
+        F.when(F.col("_f_index") == F.floor("_f_index"), F.col("_f_index").try_cast("long")).alias("source_row_id"),
+        "order_id", "order_date", "status", "fulfilment", "sales_channel", "ship_service_level",
+        "style", "sku", "category", "size", "asin", "courier_status",
+        F.coalesce(F.col("_f_qty").try_cast("long"), F.lit(0).cast("long")).alias("qty"),
+        "currency",
+        F.col("_f_amount").alias("amount"),
+        "ship_city", "ship_state",
+        repair_postal_code("ship_postal_code").alias("ship_postal_code"),
+        "ship_country", "promotion_ids", "b2b", "fulfilled_by", "unnamed_22",
+        RAW_DATE, POSITION,
+    )
 
 
 def keep_first(df: DataFrame, keys: list[str], order: str = POSITION) -> DataFrame:

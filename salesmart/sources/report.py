@@ -51,6 +51,19 @@ def _parquet_position(df: DataFrame) -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input is split into many scan tasks by itself, so this adds no
+    shuffle there; a small file stored as a single row group would otherwise
+    be parsed by one task.  Positions are taken before the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_report(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
                 multiline: bool = False) -> DataFrame:
     """Read a raw report as text columns plus its file-order position ``_pos``.
@@ -77,7 +90,7 @@ def read_report(spark: SparkSession, path: str | list[str], fmt: str = "parquet"
     df = check_columns(_rename_export_headers(df))
     extras = [c for c in df.columns if c not in RAW_COLUMNS]
     cols = [F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS]
-    return df.select(*cols, *[F.col(f"`{c}`") for c in extras], pos.alias(POSITION))
+    return spread_small_scan(df.select(*cols, *[F.col(f"`{c}`") for c in extras], pos.alias(POSITION)))
 
 
 def read_raw_text(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
