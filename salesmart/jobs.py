@@ -220,9 +220,15 @@ def upserted_dimensions(star: Star, clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines written once to the scratch folder, for jobs that read them several times."""
+    from salesmart.session import materialize
+    return materialize(_clean(spark, folder), "clean")
+
+
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     dims = upserted_dimensions(star, clean)
     return FX.resolve_fact_keys(FX.loadable_lines(clean), dims["dim_producto"], dims["dim_cliente"],
                                 dims["dim_envio"], dims["dim_tiempo"])
@@ -240,7 +246,7 @@ def append_new_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def skipped_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Loadable lines that the fact append skips, with the reason."""
-    return FX.skipped_fact_lines(FX.loadable_lines(_clean(spark, folder)), read_table(spark, folder, "fact_ventas"))
+    return FX.skipped_fact_lines(FX.loadable_lines(_clean_once(spark, folder)), read_table(spark, folder, "fact_ventas"))
 
 
 # ---- profile -------------------------------------------------------------

@@ -238,9 +238,19 @@ class CleanResult:
         return self.lines.select(*CLEAN_COLUMNS)
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Raw report lines to clean lines; keeps ``_pos``, ``_raw_date`` and ``amount_source``."""
+def clean_lines(raw: DataFrame, cut_lineage: bool = True) -> DataFrame:
+    """Raw report lines to clean lines; keeps ``_pos``, ``_raw_date`` and ``amount_source``.
+
+    The deduplicated lines feed five consumers (known amounts, gaps, two
+    median tables and the currency mode).  With ``cut_lineage`` they are
+    written once to the session's scratch folder (``spark.checkpoint.dir``)
+    and read back, so parsing and the deduplication shuffle run once, and a
+    lost executor re-reads that table instead of re-running them.
+    """
     deduped = dedupe_lines(type_report(raw))
+    if cut_lineage:
+        from salesmart.session import materialize
+        deduped = materialize(deduped, "deduplicated_lines")
     imputed = impute_currency(impute_amounts(deduped))
     return add_derived(fill_labels(imputed))
 
