@@ -44,6 +44,12 @@ def _deduped(spark: SparkSession, folder: str) -> DataFrame:
     return C.dedupe_lines(C.type_report(_raw(spark, folder)))
 
 
+def _deduped_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated lines written once to the scratch folder, for plans that read them several times."""
+    from salesmart.session import materialize
+    return materialize(_deduped(spark, folder), "deduplicated_lines")
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_lines(_raw(spark, folder))
 
@@ -104,7 +110,7 @@ def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_line_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Final amount of each kept line and where it came from."""
-    return C.impute_amounts(_deduped(spark, folder)).select(
+    return C.impute_amounts(_deduped_once(spark, folder)).select(
         "source_row_id", "sku", "category", "amount", C.AMOUNT_SOURCE)
 
 
@@ -125,7 +131,7 @@ def approx_amount_medians(spark: SparkSession, folder: str, accuracy: int = 1000
 
 def impute_currency_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Currency of each kept line, gaps filled with the batch mode."""
-    return C.impute_currency(_deduped(spark, folder)).select("source_row_id", "currency")
+    return C.impute_currency(_deduped_once(spark, folder)).select("source_row_id", "currency")
 
 
 def fill_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
