@@ -179,7 +179,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
             yield batch.loc[np.array(alike, dtype=bool), ["left", "right"]]
 
     pairs = with_runs(materialize(candidate_pairs(texts), "candidate_pairs"), documents, texts)
-    classes = connected_classes(pairs.mapInPandas(similar, "left long, right long"))
+    # Both directions of the links are read from here, so that each pair is aligned once.
+    classes = connected_classes(materialize(pairs.mapInPandas(similar, "left long, right long"), "similar_texts"))
     members = texts.join(classes, "node", "left").select("node", "copies", "doc_id", F.coalesce("class", "node").alias("class"))
     names = members.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("texts"))
     named = members.join(names, "class").select("node", "class_id", "copies", "texts")
