@@ -62,9 +62,22 @@ class PieceIds(dict):
         self[piece] = ids = self.encode(" " + piece if self.cut_at_spaces else piece)
         return ids
 
+
+class PlainTexts:
+    """Ids of texts without special tokens, joined from those of their pieces."""
+
+    def __init__(self, encode):
+        self.pieces, self.words = PieceIds(encode), PieceIds(encode, cut_at_spaces=True)
+
     def of_text(self, text: str) -> bytes:
-        """Ids of a text, joined from those of its pieces."""
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        """Ids of one text.  Most texts can be cut at every space, which is quickest."""
+        first, *others = text.split(" ")
+        try:
+            if others and (not first or first[-1].isspace()):
+                raise NotAPiece
+            return b"".join([self.pieces[first], *map(self.words.__getitem__, others)])
+        except NotAPiece:
+            return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
 
 class BytePairs:
@@ -87,7 +100,7 @@ class BytePairs:
         self.all_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.lengths = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.pieces, self.words = PieceIds(self._encode_piece), PieceIds(self._encode_piece, cut_at_spaces=True)
+        self.plain = PlainTexts(self._encode_piece)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word."""
@@ -136,25 +149,15 @@ class BytePairs:
         ids = [i for word in words for i in self.encode_word(word.encode("utf-8", "replace"))]
         return pack(f"<{len(ids)}I", *ids)
 
-    def _encode_plain(self, text: str) -> bytes:
-        """Ids of a text without special tokens."""
-        first, *others = text.split(" ")
-        try:
-            if not first or first[-1].isspace():
-                raise NotAPiece
-            return b"".join([self.pieces[first], *map(self.words.__getitem__, others)])
-        except NotAPiece:
-            return self.pieces.of_text(text)
-
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian 32-bit numbers; none for a null text."""
         if not text:
             return b""
         found, at = [], 0
         for special in self.special_pattern.finditer(text):
-            found += self._encode_plain(text[at:special.start()]), self.special[special[0]].to_bytes(4, "little")
+            found += self.plain.of_text(text[at:special.start()]), self.special[special[0]].to_bytes(4, "little")
             at = special.end()
-        return b"".join([*found, self._encode_plain(text[at:])])
+        return b"".join([*found, self.plain.of_text(text[at:])])
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that form no character become replacement characters."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.byte_pairs import NotAPiece, PieceIds
+from salesmart.llm.byte_pairs import PlainTexts
 
 END_OF_DOCUMENT = 2
 BLOCK_IDS = 1 << 21
@@ -41,7 +41,7 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = PieceIds(self._ask, cut_at_spaces=True)
+        self.plain = PlainTexts(self._ask)
 
     def _ask(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -52,13 +52,7 @@ class LibraryEncoder:
             return b""
         if any(token in text for token in self.special):
             return self._ask(text)
-        first, *others = text.split(" ")
-        try:
-            if others and (not first or first[-1].isspace()):
-                raise NotAPiece
-            return b"".join([self._ask(first), *map(self.words.__getitem__, others)])
-        except NotAPiece:
-            return self._ask(text)
+        return self.plain.of_text(text)
 
 
 @lru_cache(maxsize=2)
