@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month (1-2 digits), day (1-2 digits) and a two-digit year, separated by '-'.
-MDY_PATTERN = r"^(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|0?[1-9])-([0-9]{2})$"
+MDY_PATTERN = r"^(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|0?[1-9])-([0-9]{2})\z"
 
 # Two-digit years up to this value belong to the 2000s, the rest to the 1900s.
 PIVOT_YEAR = 68

@@ -1,7 +1,8 @@
 """Ready-to-run jobs over a folder of tables (``<folder>/<table>.parquet``).
 
 Each job takes a Spark session and the folder, reads the tables it needs and
-returns a lazy DataFrame; nothing is collected to the driver.  The folder
+returns a DataFrame; nothing is collected to the driver.  Jobs that read an
+intermediate several times write it to the scratch folder first.  The folder
 holds the raw extract ``order_report``, the landing feed ``report_feed`` and
 the star tables ``fact_ventas``, ``dim_producto``, ``dim_cliente``,
 ``dim_envio`` and ``dim_tiempo``.
@@ -27,7 +28,7 @@ from salesmart.plans import alerts as A
 from salesmart.plans import raw_totals as RT
 from salesmart.plans import reports as R
 from salesmart.plans.star import Star
-from salesmart.schemas import STAR_TABLES, TEXT_COLUMNS
+from salesmart.schemas import LINE_KEY, SHIPPING_KEY_FIELDS, STAR_TABLES, TEXT_COLUMNS
 from salesmart.sources.report import POSITION, sales_report_view
 from salesmart.sources.tables import read_order_report, read_star, read_table, table_path
 
@@ -40,14 +41,30 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return Star.of(read_star(spark, folder))
 
 
-def _deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return C.dedupe_lines(C.type_report(_raw(spark, folder)))
+def _deduped(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Deduplicated lines; with ``columns``, only those and the line key are read and shuffled."""
+    typed = C.type_report(_raw(spark, folder))
+    return C.dedupe_lines(typed.select(*dict.fromkeys([*LINE_KEY, *columns, POSITION])) if columns else typed)
 
 
-def _deduped_once(spark: SparkSession, folder: str) -> DataFrame:
+def _deduped_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Deduplicated lines written once to the scratch folder, for plans that read them several times."""
     from salesmart.session import materialize
-    return materialize(_deduped(spark, folder), "deduplicated_lines")
+    return materialize(_deduped(spark, folder, *columns), "deduplicated_lines")
+
+
+def _labelled(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Deduplicated lines with labels for missing fields, for jobs that need no imputed amounts."""
+    return C.fill_labels(_deduped(spark, folder, *columns))
+
+
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    return D.product_dimension(_labelled(spark, folder, "category", "style", "size", "asin"))
+
+
+def _shipping(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _labelled(spark, folder, *SHIPPING_KEY_FIELDS, "fulfilment", "courier_status")
+    return D.shipping_dimension(lines.withColumn("shipping_nk", C.shipping_key()))
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,18 +122,19 @@ def valid_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """First line in file order of each equal parsed order line."""
-    return _deduped(spark, folder).select("source_row_id", "order_id", "sku", "order_date", "qty", "amount", "status")
+    columns = ["source_row_id", "order_id", "sku", "order_date", "qty", "amount", "status"]
+    return _deduped(spark, folder, *columns).select(*columns)
 
 
 def impute_line_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Final amount of each kept line and where it came from."""
-    return C.impute_amounts(_deduped_once(spark, folder)).select(
+    return C.impute_amounts(_deduped_once(spark, folder, "source_row_id", "category", "status")).select(
         "source_row_id", "sku", "category", "amount", C.AMOUNT_SOURCE)
 
 
 def approx_amount_medians(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate SKU and category medians of known amounts (after the zero rule)."""
-    lines = _deduped(spark, folder)
+    lines = _deduped(spark, folder, "category", "status")
     zero = F.col("amount").isNull() & C.cancel_or_zero(F.col("status"), F.col("qty"))
     known = (lines.withColumn("amount", F.when(zero, F.lit(0.0)).otherwise(F.col("amount")))
              .filter(F.col("amount").isNotNull()))
@@ -131,7 +149,7 @@ def approx_amount_medians(spark: SparkSession, folder: str, accuracy: int = 1000
 
 def impute_currency_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Currency of each kept line, gaps filled with the batch mode."""
-    return C.impute_currency(_deduped_once(spark, folder)).select("source_row_id", "currency")
+    return C.impute_currency(_deduped_once(spark, folder, "source_row_id", "currency")).select("source_row_id", "currency")
 
 
 def fill_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +176,8 @@ def line_unit_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_natural_key(spark: SparkSession, folder: str) -> DataFrame:
     """Shipping natural key of every clean line."""
-    return _clean(spark, folder).select("source_row_id", "shipping_nk")
+    lines = _labelled(spark, folder, "source_row_id", *SHIPPING_KEY_FIELDS)
+    return lines.select("source_row_id", C.shipping_key().alias("shipping_nk"))
 
 
 def analytical_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,32 +203,33 @@ def quarantine_unloadable_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---- dimensions and facts ------------------------------------------------
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return D.product_dimension(_clean(spark, folder))
+    return _products(spark, folder)
 
 
 def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return D.customer_dimension(_clean(spark, folder)).select("customer_nk", "b2b", "cliente_id")
+    lines = _deduped(spark, folder, "b2b").withColumn("customer_nk", C.customer_key("b2b"))
+    return D.customer_dimension(lines).select("customer_nk", "b2b", "cliente_id")
 
 
 def shipping_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = D.shipping_dimension(_clean(spark, folder))
+    dim = _shipping(spark, folder)
     return dim.select("shipping_nk", "id_envio", *[c for c in dim.columns if c not in ("shipping_nk", "id_envio")])
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return D.date_dimension(_clean(spark, folder))
+    return D.date_dimension(_deduped(spark, folder, "order_date"))
 
 
 def upsert_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after merging the extract's products."""
     current = read_table(spark, folder, "dim_producto")
-    return D.upsert_product(current, D.product_dimension(_clean(spark, folder)))
+    return D.upsert_product(current, _products(spark, folder))
 
 
 def upsert_shipping_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The shipping dimension after merging the extract's shipping keys."""
     current = read_table(spark, folder, "dim_envio")
-    merged = D.upsert_shipping(current, D.shipping_dimension(_clean(spark, folder)))
+    merged = D.upsert_shipping(current, _shipping(spark, folder))
     return merged.select("shipping_nk", "id_envio", "status", "courier_status", "fulfillment", "sales_chanel",
                          "ship_service_level", "ship_city", "ship_state", "ship_postal_code", "ship_country",
                          "fulfilled_by")
@@ -315,6 +335,14 @@ def raw_report_quick_stats(spark: SparkSession, folder: str) -> DataFrame:
     return RT.raw_report_quick_stats(_raw(spark, folder))
 
 
+def export_order_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Order number, SKU, amount and quantity of every line, exported as CSV and read back."""
+    from salesmart.session import new_scratch_path
+    path = new_scratch_path(spark, "export")
+    RT.export_columns(_raw(spark, folder), path)
+    return RT.read_export(spark, path)
+
+
 # ---- star reports --------------------------------------------------------
 
 def not_cancelled_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +403,14 @@ def category_revenue_concentration(spark: SparkSession, folder: str) -> DataFram
     return R.category_revenue_concentration(_star(spark, folder))
 
 
+def monthly_state_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_state_revenue_share(_star(spark, folder))
+
+
+def cancellation_rate_by_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    return R.cancellation_rate_by_service_level(_star(spark, folder))
+
+
 def revenue_cube_month_category(spark: SparkSession, folder: str) -> DataFrame:
     return A.revenue_cube_month_category(_star(spark, folder))
 

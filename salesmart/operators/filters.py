@@ -53,7 +53,7 @@ def units_ok(sku: Column | str = "sku", qty: Column | str = "qty") -> Column:
     """SKU text present and non-empty; quantity text only ASCII digits."""
     s = F.col(sku) if isinstance(sku, str) else sku
     q = F.col(qty) if isinstance(qty, str) else qty
-    return F.coalesce((F.length(s) > 0) & q.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce((F.length(s) > 0) & q.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def valid_raw_rows(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ only rows whose text passes the strict checks of ``operators.filters``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import parse_number
@@ -14,24 +16,28 @@ from salesmart.functions.text import strip_space
 from salesmart.operators.filters import amount_ok, units_ok
 from salesmart.sources.report import POSITION
 
-# Exact decimal type used to sum amount text; a value it cannot hold makes
-# the total fall back to a double sum.
-EXACT_SUM = "decimal(38,10)"
+# Amounts are summed exactly within bands of magnitude: the least absolute
+# value of a band, and a decimal type that holds its values and their sum.
+SUM_BANDS = [(1e10, "decimal(38,6)"), (1e-8, "decimal(38,18)"), (0.0, "decimal(38,37)")]
+# From here on, sums of floating-point values are used.
+BEYOND_BANDS = 1e22
 
 
 def raw_amount_total(raw: DataFrame) -> DataFrame:
     """Total and count of parseable amounts; total is null when nothing counts.
 
-    The total is summed as an exact decimal, so it does not depend on how
-    rows are partitioned.
+    Every band's sum is exact, so the total does not depend on how rows are
+    partitioned, and neither very small nor very large amounts change how the
+    others are added.
     """
-    counted = raw.filter(amount_ok()).select(
-        parse_number("amount").alias("x"),
-        strip_space("amount").try_cast(EXACT_SUM).alias("d"))
-    return counted.agg(
-        F.when(F.count_if(F.col("d").isNull()) == 0, F.sum("d").cast("double"))
-        .otherwise(F.sum("x")).alias("total"),
-        F.count(F.lit(1)).cast("long").alias("records"))
+    counted = raw.filter(amount_ok()).select(parse_number("amount").alias("x"), strip_space("amount").alias("text"))
+    size, upper = F.abs("x"), BEYOND_BANDS
+    sums = [F.sum(F.when(size >= upper, F.col("x")))]
+    for least, exact in SUM_BANDS:
+        sums.append(F.sum(F.when((size >= least) & (size < upper), F.col("text").try_cast(exact))).cast("double"))
+        upper = least
+    total = reduce(Column.__add__, [F.coalesce(s, F.lit(0.0)) for s in sums])
+    return counted.agg(F.when(F.count(F.lit(1)) > 0, total).alias("total"), F.count(F.lit(1)).cast("long").alias("records"))
 
 
 def unparseable_amount_count(raw: DataFrame) -> DataFrame:
@@ -52,16 +58,24 @@ def raw_top_units(raw: DataFrame, n: int = 5) -> DataFrame:
             .select("sku", F.col("units").cast("long").alias("units")))
 
 
-def export_columns(raw: DataFrame, path: str, columns: tuple[str, ...] = ("order_id", "sku", "amount", "qty"),
-                   headers: tuple[str, ...] = ("Order ID", "SKU", "Amount", "Qty")) -> None:
-    """Write the chosen columns as CSV with a header, values untouched (quotes doubled)."""
-    (raw.select(*[F.col(c).alias(h) for c, h in zip(columns, headers)])
-     .write.mode("errorifexists")
-     .option("header", True).option("escape", '"').option("emptyValue", "")
+EXPORT_COLUMNS = {"order_id": "Order ID", "sku": "SKU", "amount": "Amount", "qty": "Qty"}
+
+
+def export_columns(raw: DataFrame, path: str, columns: dict[str, str] = EXPORT_COLUMNS) -> None:
+    """Write the chosen columns as CSV under their headers; every value is quoted and otherwise untouched."""
+    (raw.select(*[F.col(c).alias(header) for c, header in columns.items()])
+     .write.option("header", True).option("quoteAll", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
+def read_export(spark: SparkSession, path: str, columns: dict[str, str] = EXPORT_COLUMNS) -> DataFrame:
+    """An export read back as text; CSV does not tell null from empty text, so both are null."""
+    stored = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).option("header", True).option("multiLine", True)
+    rows = stored.option("escape", '"').option("enforceSchema", True).csv(path)
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
+
+
 def raw_report_quick_stats(raw: DataFrame, n: int = 5) -> DataFrame:
     """Amount total and top SKUs by units in one long table: (stat, key, value)."""
     total = raw_amount_total(raw)

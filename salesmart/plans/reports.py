@@ -144,5 +144,23 @@ def category_revenue_concentration(star: Star) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy())
     return (per_cat.select("category", "revenue",
                            F.row_number().over(order).cast("int").alias("rank"),
-                           _money_ratio(running * 100, total).alias("cum_share_pct"))
+                           _money_ratio((running * 100).cast("decimal(24,2)"), total.cast("decimal(22,2)")).alias("cum_share_pct"))
             .orderBy("rank"))
+
+
+def monthly_state_revenue_share(star: Star) -> DataFrame:
+    """Not-cancelled revenue of each shipping state per month and its share of the month."""
+    lines = star.lines(shipping=["status", "ship_state"], calendar=True).filter(is_not_cancelled())
+    states = lines.groupBy("mes", "ship_state").agg(F.sum("amount").cast("decimal(22,2)").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy("mes")).cast("decimal(22,2)")
+    return states.select("mes", "ship_state", "revenue",
+                         _money_ratio((F.col("revenue") * 100).cast("decimal(24,2)"), total).alias("share_pct"))
+
+
+def cancellation_rate_by_service_level(star: Star) -> DataFrame:
+    """Lines, cancelled lines and their share per month and shipping service level."""
+    lines = star.lines(shipping=["status", "ship_service_level"], calendar=True, fact=[])
+    cancelled = F.count_if(F.lower("status").startswith("cancelled")).cast("long")
+    total = F.count(F.lit(1)).cast("long")
+    return lines.groupBy("mes", "ship_service_level").agg(
+        total.alias("lines"), cancelled.alias("cancelled"), (cancelled / total).alias("rate"))

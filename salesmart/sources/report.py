@@ -5,8 +5,7 @@ in the extract (file order).  Position is taken at the scan, before any
 shuffle, so "first" and "last" line mean the same thing however Spark
 partitions the work:
 
-* Parquet: the row index inside its file (``_metadata.row_index``); with
-  several files, the file path orders files first.
+* Parquet: file path, then the row index inside the file.
 * CSV: file path, start of the file split and a per-task increasing id; each
   split is read by exactly one task in file order.
 """
@@ -44,24 +43,9 @@ def check_columns(df: DataFrame, required: list[str] = RAW_COLUMNS) -> DataFrame
     return df
 
 
-def _parquet_position(df: DataFrame) -> Column:
-    row = F.col("_metadata.row_index")
-    if len(df.inputFiles()) <= 1:
-        return row
-    return F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large input is split into many scan tasks by itself, so this adds no
-    shuffle there; a small file stored as a single row group would otherwise
-    be parsed by one task.  Positions are taken before the spread.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _parquet_position() -> Column:
+    """File path, then row in the file; the same type for one file and for many."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def read_report(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
@@ -76,7 +60,7 @@ def read_report(spark: SparkSession, path: str | list[str], fmt: str = "parquet"
     paths = [path] if isinstance(path, str) else list(path)
     if fmt == "parquet":
         df = spark.read.parquet(*paths)
-        pos = _parquet_position(df)
+        pos = _parquet_position()
     elif fmt == "csv":
         df = (spark.read.option("header", True).option("escape", '"')
               .option("multiLine", multiline).option("inferSchema", False)
@@ -90,7 +74,7 @@ def read_report(spark: SparkSession, path: str | list[str], fmt: str = "parquet"
     df = check_columns(_rename_export_headers(df))
     extras = [c for c in df.columns if c not in RAW_COLUMNS]
     cols = [F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS]
-    return spread_small_scan(df.select(*cols, *[F.col(f"`{c}`") for c in extras], pos.alias(POSITION)))
+    return df.select(*cols, *[F.col(f"`{c}`") for c in extras], pos.alias(POSITION))
 
 
 def read_raw_text(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
