@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -16,6 +17,8 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ PIECE = re.compile(r" ?[^ ]*(?:(?<=\s) [^ ]*)*")
 # A scan of the ranks is quickest for short words; longer ones use a heap.
 SHORT_WORD = 200
 CACHED_PIECES = 600_000
+# Texts are cut together until they reach this many characters, which bounds the memory it takes.
+CHARACTERS_AT_ONCE = 4_000_000
 _NO_MERGE = 1 << 60
 
 
@@ -40,26 +45,20 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
-class NotAPiece(ValueError):
-    """A text cut at every space gave a part that belongs together with the next one."""
-
-
 class PieceIds(dict):
     """Ids of pieces seen lately, as little-endian 32-bit numbers; emptied when full.
 
-    With ``cut_at_spaces``, keys lack the space before them.
+    With ``after_space``, keys lack the space before them.
     """
 
-    def __init__(self, encode, cut_at_spaces: bool = False):
+    def __init__(self, encode, after_space: bool = False):
         super().__init__()
-        self.encode, self.cut_at_spaces = encode, cut_at_spaces
+        self.encode, self.after_space = encode, after_space
 
     def __missing__(self, piece: str) -> bytes:
-        if self.cut_at_spaces and (not piece or piece[-1].isspace()):
-            raise NotAPiece
         if len(self) >= CACHED_PIECES:
             self.clear()
-        self[piece] = ids = self.encode(" " + piece if self.cut_at_spaces else piece)
+        self[piece] = ids = self.encode(" " + piece if self.after_space else piece)
         return ids
 
 
@@ -67,17 +66,55 @@ class PlainTexts:
     """Ids of texts without special tokens, joined from those of their pieces."""
 
     def __init__(self, encode):
-        self.pieces, self.words = PieceIds(encode), PieceIds(encode, cut_at_spaces=True)
+        self.pieces, self.words = PieceIds(encode), PieceIds(encode, after_space=True)
+
+    def of_words(self, piece: str, encode_word) -> bytes:
+        """Ids of a piece from those of its words; ``encode_word`` gives them for a single word."""
+        if piece[:1] == " " and piece[1:].isalpha():
+            return encode_word(piece)
+        words = WORD.findall(piece)
+        if len(words) == 1:
+            return encode_word(piece)
+        return b"".join([self.words[w[1:]] if w[0] == " " and len(w) > 1 else self.pieces[w] for w in words])
 
     def of_text(self, text: str) -> bytes:
-        """Ids of one text.  Most texts can be cut at every space, which is quickest."""
-        first, *others = text.split(" ")
-        try:
-            if others and (not first or first[-1].isspace()):
-                raise NotAPiece
-            return b"".join([self.pieces[first], *map(self.words.__getitem__, others)])
-        except NotAPiece:
-            return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+        """Ids of one text."""
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+
+    def of_texts(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of several texts that are not empty."""
+        first, held = 0, 0
+        for k, text in enumerate(texts, 1):
+            held += len(text)
+            if held >= CHARACTERS_AT_ONCE or k == len(texts):
+                yield from self._cut_at_spaces(texts[first:k])
+                first, held = k, 0
+
+    def _cut_at_spaces(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of texts cut at every space, each different part being looked up once.
+
+        Where a part is empty or ends in white space, it belongs together with
+        the next one; such texts are cut by :meth:`of_text`.
+        """
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        parts, bounds = cut.values.dictionary_encode(), cut.offsets.to_numpy()
+        different = parts.dictionary.to_pylist()
+        numbers = parts.indices.to_numpy().astype(np.int64)
+        complete = np.array([part != "" and not part[-1].isspace() for part in different])
+        ids = [self.words[part] if whole else b"" for part, whole in zip(different, complete.tolist())]
+        apart = np.logical_and.reduceat(complete[numbers], bounds[:-1])
+        # No space stands before a text's first part.
+        ids += [self.pieces[different[k]] if ok else b"" for k, ok in zip(numbers[bounds[:-1]].tolist(), apart.tolist())]
+        numbers[bounds[:-1]] = len(different) + np.arange(len(texts))
+        lengths = np.array([len(i) // 4 for i in ids])
+        many = lengths[numbers]
+        ends = np.cumsum(many)
+        places = np.repeat((np.cumsum(lengths) - lengths)[numbers] - ends + many, many)
+        places += np.arange(len(places))
+        found, start = np.frombuffer(b"".join(ids), dtype="<u4")[places], 0
+        for text, end, ok in zip(texts, ends[bounds[1:] - 1].tolist(), apart.tolist()):
+            yield found[start:end].tobytes() if ok else self.of_text(text)
+            start = end
 
 
 class BytePairs:
@@ -100,7 +137,7 @@ class BytePairs:
         self.all_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.lengths = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.plain = PlainTexts(self._encode_piece)
+        self.plain = PlainTexts(lambda piece: self.plain.of_words(piece, self._packed_word))
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word."""
@@ -144,9 +181,8 @@ class BytePairs:
                     heappush(waiting, (r, left))
         return [p for p in parts if p >= 0]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        words = [piece] if piece[1:].isalpha() and piece[0] == " " else WORD.findall(piece)
-        ids = [i for word in words for i in self.encode_word(word.encode("utf-8", "replace"))]
+    def _packed_word(self, word: str) -> bytes:
+        ids = self.encode_word(word.encode("utf-8", "replace"))
         return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
@@ -159,6 +195,14 @@ class BytePairs:
             at = special.end()
         return b"".join([*found, self.plain.of_text(text[at:])])
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of every text, as :meth:`encode` gives them."""
+        texts = list(texts)
+        plain = [bool(text) and not self.special_pattern.search(text) for text in texts]
+        found = self.plain.of_texts([text for text, is_plain in zip(texts, plain) if is_plain])
+        for text, is_plain in zip(texts, plain):
+            yield next(found) if is_plain else self.encode(text)
+
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that form no character become replacement characters."""
         tokens = np.frombuffer(ids, dtype="<u4")
@@ -182,7 +226,7 @@ def encoded(text: Column, vocabulary: str) -> Column:
     """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(load_byte_pairs(vocabulary).encode)
+        return pd.Series(list(load_byte_pairs(vocabulary).encode_all(texts)), dtype=object)
 
     return encode(text)
 
@@ -206,8 +250,7 @@ def round_trip_digests(text: Column, vocabulary: str) -> Column:
     def digest(texts: pd.Series) -> pd.DataFrame:
         pairs = load_byte_pairs(vocabulary)
         rows = []
-        for text in texts:
-            ids = pairs.encode(text)
+        for ids in pairs.encode_all(texts):
             rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 

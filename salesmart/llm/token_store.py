@@ -9,8 +9,10 @@ can be decoded without the others.  The files are Parquet, one row per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.byte_pairs import PlainTexts
+from salesmart.llm.byte_pairs import PlainTexts, byte_characters
 
 END_OF_DOCUMENT = 2
 BLOCK_IDS = 1 << 21
@@ -28,6 +30,7 @@ BLOCK_IDS = 1 << 21
 LEAST_PAIRS = 48
 MOST_PASSES = 8
 _SLOTS = 18
+LATIN = re.compile("[\x00-\u024f]*")
 
 BLOCK_SCHEMA = ("shard long, block long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
                 "symbol_starts array<long>, first_symbol long, rules binary, rule_lengths binary, symbols binary")
@@ -40,19 +43,30 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain = PlainTexts(self._ask)
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
+        self.special = re.compile("|".join(
+            re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self.plain = PlainTexts(self._of_piece)
 
-    def _ask(self, text: str) -> bytes:
+    def _of_text(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian 32-bit numbers, by a byte-level vocabulary."""
-        if not text:
-            return b""
-        if any(token in text for token in self.special):
-            return self._ask(text)
-        return self.plain.of_text(text)
+    def _of_word(self, word: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _of_piece(self, piece: str) -> bytes:
+        """Ids of one piece; Latin words go straight to the library's model, other text through all its steps."""
+        return self.plain.of_words(piece, self._of_word) if LATIN.fullmatch(piece) else self._of_text(piece)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of every text as little-endian 32-bit numbers, by a byte-level vocabulary; none for a null text."""
+        texts = list(texts)
+        plain = [bool(text) and not self.special.search(text) for text in texts]
+        found = self.plain.of_texts([text for text, is_plain in zip(texts, plain) if is_plain])
+        for text, is_plain in zip(texts, plain):
+            yield next(found) if is_plain else self._of_text(text or "")
 
 
 @lru_cache(maxsize=2)
@@ -141,9 +155,9 @@ def write_token_store(documents: DataFrame, path: str, vocabulary: str, end_id:
                                 columns=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
                 doc_ids.append(None if doc_id == "" else int(doc_id))
-                parts.append(encoder.encode(text) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield block()
