@@ -27,6 +27,7 @@ from salesmart.operators.constraints import star_constraint_violations as _viola
 from salesmart.plans import alerts as A
 from salesmart.plans import raw_totals as RT
 from salesmart.plans import reports as R
+from salesmart.plans.promotions import promotion_revenue
 from salesmart.plans.star import Star
 from salesmart.schemas import LINE_KEY, SHIPPING_KEY_FIELDS, STAR_TABLES, TEXT_COLUMNS
 from salesmart.sources.report import POSITION, sales_report_view
@@ -236,13 +237,12 @@ def upsert_shipping_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upserted_dimensions(star: Star, clean: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions after merging one batch of clean lines."""
-    loadable = FX.loadable_lines(clean)
+    """The four dimensions after merging all clean lines of one batch, those that cannot become facts too."""
     return {
-        "dim_producto": D.upsert_product(star.dim_producto, D.product_dimension(loadable)),
-        "dim_cliente": D.upsert_customer(star.dim_cliente, D.customer_dimension(loadable)),
-        "dim_envio": D.upsert_shipping(star.dim_envio, D.shipping_dimension(loadable)),
-        "dim_tiempo": D.upsert_date(star.dim_tiempo, D.date_dimension(loadable)),
+        "dim_producto": D.upsert_product(star.dim_producto, D.product_dimension(clean)),
+        "dim_cliente": D.upsert_customer(star.dim_cliente, D.customer_dimension(clean)),
+        "dim_envio": D.upsert_shipping(star.dim_envio, D.shipping_dimension(clean)),
+        "dim_tiempo": D.upsert_date(star.dim_tiempo, D.date_dimension(clean)),
     }
 
 
@@ -275,6 +275,17 @@ def skipped_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     return FX.skipped_fact_lines(FX.loadable_lines(_clean_once(spark, folder)), read_table(spark, folder, "fact_ventas"))
 
 
+def reconcile_facts_with_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded facts that no longer agree with the extract, field by field."""
+    star = _star(spark, folder)
+    return FX.outdated_facts(_clean(spark, folder), star.fact_ventas, star.dim_envio)
+
+
+def promotion_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that each promotion accompanies, per category."""
+    return promotion_revenue(FL.analytical_sales(_clean(spark, folder)))
+
+
 # ---- profile -------------------------------------------------------------
 
 def report_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +422,10 @@ def cancellation_rate_by_service_level(spark: SparkSession, folder: str) -> Data
     return R.cancellation_rate_by_service_level(_star(spark, folder))
 
 
+def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_order_value(_star(spark, folder))
+
+
 def revenue_cube_month_category(spark: SparkSession, folder: str) -> DataFrame:
     return A.revenue_cube_month_category(_star(spark, folder))
 

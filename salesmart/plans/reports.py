@@ -8,6 +8,9 @@ is summed as decimal(22,2) and rounded half away from zero.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from salesmart.plans.star import Star
 CATEGORY_VIEW = "ventas_por_categoria"
 
 
-def _money_ratio(num, den, scale: int = 2, precision: int = 24):
+def money_ratio(num, den, scale: int = 2, precision: int = 24):
     """Rounded num / den as decimal; null when den is 0."""
     return F.round(F.try_divide(num, F.when(den != 0, den)), scale).cast(f"decimal({precision},{scale})")
 
@@ -63,7 +66,7 @@ def category_sales(star: Star) -> DataFrame:
                                         F.sum("quantity").alias("qty_total"))
     return agg.select("category", F.col("amount_total").cast("decimal(22,2)"),
                       F.col("qty_total").cast("long"),
-                      _money_ratio(F.col("amount_total"), F.col("qty_total")).alias("ticket_promedio"))
+                      money_ratio(F.col("amount_total"), F.col("qty_total")).alias("ticket_promedio"))
 
 
 def category_sales_view(star: Star, view: str = CATEGORY_VIEW) -> DataFrame:
@@ -78,7 +81,7 @@ def top_states_by_revenue(star: Star, n: int = 5) -> DataFrame:
     lines = star.lines(shipping=["status", "ship_state"]).filter(is_not_cancelled())
     per_state = lines.groupBy("ship_state").agg(F.sum("amount").alias("revenue_total"))
     total = per_state.agg(F.sum("revenue_total").alias("_total"))
-    share = _money_ratio(F.col("revenue_total") * 100, F.col("_total"))
+    share = money_ratio(F.col("revenue_total") * 100, F.col("_total"))
     return (per_state.crossJoin(F.broadcast(total))
             .select("ship_state", F.col("revenue_total").cast("decimal(22,2)"),
                     share.alias("porcentaje_total"))
@@ -103,7 +106,7 @@ def category_unit_ticket(star: Star) -> DataFrame:
     """Revenue per unit by category over effective sales (ratio of sums)."""
     lines = star.lines(product=["category"]).filter(is_effective())
     agg = lines.groupBy("category").agg(F.sum("amount").alias("a"), F.sum("quantity").alias("q"))
-    return (agg.select("category", _money_ratio(F.col("a"), F.col("q")).alias("ticket_promedio"))
+    return (agg.select("category", money_ratio(F.col("a"), F.col("q")).alias("ticket_promedio"))
             .orderBy(F.col("ticket_promedio").desc(), "category"))
 
 
@@ -129,7 +132,7 @@ def ticket_by_sales_channel(star: Star) -> DataFrame:
     lines = star.lines(shipping=["status", "sales_chanel"]).filter(is_effective())
     agg = lines.groupBy("sales_chanel").agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
     return agg.select("sales_chanel", F.col("revenue").cast("decimal(22,2)"), F.col("units").cast("long"),
-                      _money_ratio(F.col("revenue"), F.col("units")).alias("ticket_promedio"))
+                      money_ratio(F.col("revenue"), F.col("units")).alias("ticket_promedio"))
 
 
 def category_revenue_concentration(star: Star) -> DataFrame:
@@ -144,7 +147,7 @@ def category_revenue_concentration(star: Star) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy())
     return (per_cat.select("category", "revenue",
                            F.row_number().over(order).cast("int").alias("rank"),
-                           _money_ratio((running * 100).cast("decimal(24,2)"), total.cast("decimal(22,2)")).alias("cum_share_pct"))
+                           money_ratio((running * 100).cast("decimal(24,2)"), total.cast("decimal(22,2)")).alias("cum_share_pct"))
             .orderBy("rank"))
 
 
@@ -154,7 +157,7 @@ def monthly_state_revenue_share(star: Star) -> DataFrame:
     states = lines.groupBy("mes", "ship_state").agg(F.sum("amount").cast("decimal(22,2)").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("mes")).cast("decimal(22,2)")
     return states.select("mes", "ship_state", "revenue",
-                         _money_ratio((F.col("revenue") * 100).cast("decimal(24,2)"), total).alias("share_pct"))
+                         money_ratio((F.col("revenue") * 100).cast("decimal(24,2)"), total).alias("share_pct"))
 
 
 def cancellation_rate_by_service_level(star: Star) -> DataFrame:
@@ -164,3 +167,38 @@ def cancellation_rate_by_service_level(star: Star) -> DataFrame:
     total = F.count(F.lit(1)).cast("long")
     return lines.groupBy("mes", "ship_service_level").agg(
         total.alias("lines"), cancelled.alias("cancelled"), (cancelled / total).alias("rate"))
+
+
+def monthly_order_value(star: Star) -> DataFrame:
+    """Orders, whole and partial cancellations, revenue and revenue per order, by month of an order's first date."""
+    lines = star.lines(calendar=True, fact=["order_id", "amount"]).filter("order_id is not null")
+    cancelled = F.coalesce(F.lower("status").startswith("cancelled"), F.lit(False))
+    orders = lines.groupBy("order_id").agg(
+        F.min_by("mes", "date").alias("mes"), F.bool_and(cancelled).alias("whole"), F.bool_or(cancelled).alias("some"),
+        F.sum(F.when(is_not_cancelled(), F.col("amount"))).alias("amount"))
+    months = orders.groupBy("mes").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("whole").alias("cancelled_orders"),
+        F.count_if(F.col("some") & ~F.col("whole")).alias("partly_cancelled_orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    return months.withColumn("revenue_per_order", money_ratio(F.col("revenue"), F.col("orders") - F.col("cancelled_orders")))
+
+
+def restated_revenue(before: Star, after: Star, added: DataFrame) -> DataFrame:
+    """Effective revenue per month and category before and after a load that appended the facts ``added``.
+
+    ``restated_revenue`` is the change on facts that were there before: a
+    load overwrites attributes, so their sales can move to another category
+    or stop counting.
+    """
+    def revenue(star: Star, name: str) -> DataFrame:
+        lines = star.lines(product=["category"], calendar=True).filter(is_effective())
+        return lines.groupBy("mes", "category").agg(F.sum("amount").alias(name))
+
+    parts = [revenue(before, "revenue_before"), revenue(after, "revenue_after"),
+             revenue(replace(after, fact_ventas=added), "new_revenue")]
+    names = ["revenue_before", "revenue_after", "new_revenue"]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = every.groupBy("mes", "category").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(22,2)").alias(n) for n in names])
+    return sums.withColumn("restated_revenue", (
+        F.col("revenue_after") - F.col("revenue_before") - F.col("new_revenue")).cast("decimal(22,2)"))
