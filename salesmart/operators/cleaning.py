@@ -158,7 +158,7 @@ def impute_amounts(lines: DataFrame) -> DataFrame:
     gaps take the median of the line's SKU, else of its category (both over
     known amounts after the zero rule; null SKUs and categories form no
     group), else 0.  Every amount is then rounded half to even on its double
-    value and stored as decimal(12,2).
+    value and stored as decimal(12,2); one that does not fit becomes null.
 
     Only the lines that still miss an amount are joined to the medians; the
     median tables have one row per SKU or category and Spark's adaptive
@@ -185,7 +185,7 @@ def impute_amounts(lines: DataFrame) -> DataFrame:
             })
             .drop("_median_sku", "_median_category"))
     filled = known.unionByName(gaps.select(*known.columns))
-    return filled.withColumn("amount", round_half_even(F.col("amount")).cast(MONEY))
+    return filled.withColumn("amount", round_half_even(F.col("amount")).try_cast(MONEY))
 
 
 def currency_mode(lines: DataFrame) -> DataFrame:

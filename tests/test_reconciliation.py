@@ -15,6 +15,7 @@ from salesmart.plans.reports import monthly_order_value, restated_revenue
 from salesmart.plans.star import Star
 from salesmart.session import new_scratch_path
 from salesmart.sources.warehouse import open_warehouse
+from salesmart.streaming import landing as S
 from tests.conftest import make_report
 
 
@@ -97,3 +98,23 @@ def test_lines_that_cannot_become_facts_still_feed_the_dimensions(spark):
     L.load_sales_report_star(make_report(spark, [_line("1"), _line("2", "O2", "B", order_date="02-30-22")]), wh)
     assert {r.sku for r in wh.read("dim_producto").collect()} == {"A", "B"}
     assert wh.read("fact_ventas").count() == 1
+
+
+def test_values_too_large_for_the_fact_table_are_set_aside(spark):
+    wh = _warehouse(spark)
+    result = L.load_sales_report_star(make_report(spark, [
+        _line("1"), _line("2", "O2", amount="1e12"), _line("3", "O3", qty="3000000000")]), wh)
+    assert sorted((r.source_row_id, r.reason) for r in result.quarantine.collect()) == [(2, "out_of_range"), (3, "out_of_range")]
+    assert [r.source_row_id for r in wh.read("fact_ventas").collect()] == [1]
+
+
+def test_an_empty_landing_folder_gives_empty_results(spark):
+    landing = new_scratch_path(spark, "landing")
+    spark.createDataFrame([], S.FEED_SCHEMA).write.parquet(landing)
+
+    def paths():
+        return landing, new_scratch_path(spark, "out"), new_scratch_path(spark, "checkpoint")
+
+    windows, late = S.daily_windows(spark, *paths())
+    assert windows.isEmpty() and late.isEmpty() and S.dedupe_feed(spark, *paths()).isEmpty()
+    assert set(S.cleaning_counts(spark, *paths()).first()) == {0}
