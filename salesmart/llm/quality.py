@@ -136,6 +136,15 @@ def train_quality_model(bags: list[np.ndarray], labels: np.ndarray) -> QualityMo
     return QualityModel(center, spread, arrays)
 
 
+def training_labels(labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """At most ``documents`` rows of (doc_id, quality) labelled 0 or 1, those whose ids have the smallest hashes.
+
+    Chosen before their texts are read, so that no other text is moved.
+    """
+    usable = labels.filter("quality in (0, 1)").select("doc_id", "quality")
+    return usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents)
+
+
 def fit_quality_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Learn from ``labelled`` (doc_id, text, quality).
 

@@ -14,7 +14,7 @@ from salesmart.llm.licenses import licenses_in
 from salesmart.llm.near_duplicates import near_duplicate_classes
 from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.passages import repeated_passages
-from salesmart.llm.quality import fit_quality_model, quality_of
+from salesmart.llm.quality import fit_quality_model, quality_of, training_labels
 from salesmart.llm.secrets import find_secrets
 from salesmart.llm.token_store import read_token_digests, write_token_store
 from salesmart.session import new_scratch_path
@@ -77,7 +77,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", "quality")
-    model = fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(documents.select("doc_id", "text").join(F.broadcast(training_labels(labels)), "doc_id"))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
