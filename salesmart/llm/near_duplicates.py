@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_PER_SKETCH = 6
+# Two centres meet every pair among fewer texts.
+CROWDED = 3
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
 
 
@@ -124,20 +126,38 @@ def with_runs(pairs: DataFrame, documents: DataFrame, texts: DataFrame) -> DataF
             .join(runs.select(F.col("node").alias("right"), F.col("runs").alias("right_runs")), "right"))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(left, right): texts that share a sketch, each with two centres of those that share it.
+def with_centres(sketched: DataFrame) -> DataFrame:
+    """(node, copies, sketch, texts, centres) of every text that shares a ``sketch`` with others.
 
-    One centre is the text with the most copies, which near copies usually
-    stem from; the other differs from sketch to sketch.  So a class is joined
-    up without comparing all of its members with each other.
+    ``texts`` counts those that share it and ``centres`` names two of them.
+    One is the text with the most copies, which near copies usually stem from;
+    the other differs from sketch to sketch.
     """
-    sketched = texts.select("node", "copies", F.explode("sketches").alias("sketch"))
     centres = (sketched.groupBy("sketch").agg(
         F.count("*").alias("texts"),
         F.min(F.struct(-F.col("copies"), F.xxhash64("node"), "node"))["node"].alias("copied"),
         F.min(F.struct(F.xxhash64("node", "sketch"), "node"))["node"].alias("other"))
-        .filter("texts > 1").select("sketch", F.explode(F.array_distinct(F.array("copied", "other"))).alias("centre")))
-    met = sketched.join(centres, "sketch").filter("node != centre")
+        .filter("texts > 1").select("sketch", "texts", F.array("copied", "other").alias("centres")))
+    return sketched.join(centres, "sketch")
+
+
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """(left, right): texts that share a sketch, each with the centres of those that share it.
+
+    So a class is joined up without comparing all of its members with each
+    other.  Near copies that have drifted apart may resemble neither centre.
+    Texts of crowded sketches are therefore grouped anew by every two sketches
+    that they share, which brings closer texts together, and meet the centres
+    of these smaller groups too.
+    """
+    shared = materialize(with_centres(texts.select("node", "copies", F.explode("sketches").alias("sketch"))), "shared_sketches")
+    crowded = (shared.filter(F.col("texts") >= CROWDED).groupBy("node")
+               .agg(F.first("copies").alias("copies"), F.sort_array(F.collect_list("sketch")).alias("sketches")))
+    both = F.flatten(F.transform("sketches", lambda one, at: F.transform(
+        F.slice("sketches", at + 2, SKETCHES), lambda two: F.xxhash64(one, two))))
+    finer = with_centres(crowded.select("node", "copies", F.explode(both).alias("sketch")))
+    met = (shared.select("node", F.explode("centres").alias("centre"))
+           .union(finer.select("node", F.explode("centres").alias("centre"))).filter("node != centre"))
     return met.select(F.least("node", "centre").alias("left"), F.greatest("node", "centre").alias("right")).distinct()
 
 
