@@ -118,14 +118,28 @@ def runs_of_texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.first("runs").alias("runs"))
 
 
-def with_runs(pairs: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (left, right) with ``left_runs`` and ``right_runs``; ``texts`` (node, doc_id) tells where a text stands."""
-    named = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-    runs = materialize(runs_of_texts(documents, texts.join(named, "node")), "runs_of_texts")
+def runs_of_nodes(nodes: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, runs) of the texts in ``nodes`` (node), written out; ``texts`` (node, doc_id) tells where a text stands."""
+    return materialize(runs_of_texts(documents, texts.join(nodes.select("node").distinct(), "node")), "runs_of_texts")
+
+
+def with_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``pairs`` (left, right) with ``left_runs`` and ``right_runs`` from ``runs`` (node, runs)."""
     return (pairs.join(runs.select(F.col("node").alias("left"), F.col("runs").alias("left_runs")), "left")
             .join(runs.select(F.col("node").alias("right"), F.col("runs").alias("right_runs")), "right"))
 
 
+def similar_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Those ``pairs`` (left, right) whose texts are near duplicates, written out so that each is aligned once."""
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alike = [alignment_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) >= SIMILARITY
+                     for a, b in zip(batch["left_runs"], batch["right_runs"])]
+            yield batch.loc[np.array(alike, dtype=bool), ["left", "right"]]
+
+    return materialize(with_runs(pairs, runs).mapInPandas(similar, "left long, right long"), "similar_texts")
+
+
 def with_centres(sketched: DataFrame) -> DataFrame:
     """(node, copies, sketch, texts, centres) of every text that shares a ``sketch`` with others.
 
@@ -141,24 +155,29 @@ def with_centres(sketched: DataFrame) -> DataFrame:
     return sketched.join(centres, "sketch")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(left, right): texts that share a sketch, each with the centres of those that share it.
+def pairs_with_centres(shared: DataFrame) -> DataFrame:
+    """(left, right): every text of ``shared`` with the centres of those that share its sketches."""
+    met = shared.select("node", F.explode("centres").alias("centre")).filter("node != centre")
+    return met.select(F.least("node", "centre").alias("left"), F.greatest("node", "centre").alias("right")).distinct()
+
+
+def pairs_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """(left, right): texts of different ``classes`` (node, class) that meet in smaller groups.
 
-    So a class is joined up without comparing all of its members with each
-    other.  Near copies that have drifted apart may resemble neither centre.
-    Texts of crowded sketches are therefore grouped anew by every two sketches
-    that they share, which brings closer texts together, and meet the centres
-    of these smaller groups too.
+    Near copies that have drifted apart may resemble neither centre of a
+    crowded sketch.  Its texts are grouped anew by every two sketches that they
+    share, which brings closer texts together, and meet the centres of these
+    groups.  Texts that are in one class already need no further link.
     """
-    shared = materialize(with_centres(texts.select("node", "copies", F.explode("sketches").alias("sketch"))), "shared_sketches")
     crowded = (shared.filter(F.col("texts") >= CROWDED).groupBy("node")
                .agg(F.first("copies").alias("copies"), F.sort_array(F.collect_list("sketch")).alias("sketches")))
     both = F.flatten(F.transform("sketches", lambda one, at: F.transform(
         F.slice("sketches", at + 2, SKETCHES), lambda two: F.xxhash64(one, two))))
-    finer = with_centres(crowded.select("node", "copies", F.explode(both).alias("sketch")))
-    met = (shared.select("node", F.explode("centres").alias("centre"))
-           .union(finer.select("node", F.explode("centres").alias("centre"))).filter("node != centre"))
-    return met.select(F.least("node", "centre").alias("left"), F.greatest("node", "centre").alias("right")).distinct()
+    pairs = pairs_with_centres(with_centres(crowded.select("node", "copies", F.explode(both).alias("sketch"))))
+    for side in ("left", "right"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("class").alias(f"{side}_class")), side, "left")
+    return (pairs.filter(F.coalesce("left_class", "left") != F.coalesce("right_class", "right"))
+            .select("left", "right"))
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -192,16 +211,16 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = materialize(sketched.filter("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")), "texts")
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = [alignment_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) >= SIMILARITY
-                     for a, b in zip(batch["left_runs"], batch["right_runs"])]
-            yield batch.loc[np.array(alike, dtype=bool), ["left", "right"]]
-
-    pairs = with_runs(materialize(candidate_pairs(texts), "candidate_pairs"), documents, texts)
-    # Both directions of the links are read from here, so that each pair is aligned once.
-    classes = connected_classes(materialize(pairs.mapInPandas(similar, "left long, right long"), "similar_texts"))
-    members = texts.join(classes, "node", "left").select("node", "copies", "doc_id", F.coalesce("class", "node").alias("class"))
+    shared = materialize(with_centres(texts.select("node", "copies", F.explode("sketches").alias("sketch"))), "shared_sketches")
+    runs = runs_of_nodes(shared, documents, texts)
+    near = connected_classes(similar_pairs(pairs_with_centres(shared), runs))
+    between = similar_pairs(materialize(pairs_between_classes(shared, near), "pairs_between_classes"), runs)
+    in_near = [near.select(F.col("node").alias(side), F.col("class").alias(f"{side}_class")) for side in ("left", "right")]
+    joined = connected_classes(between.join(in_near[0], "left", "left").join(in_near[1], "right", "left").select(
+        F.coalesce("left_class", "left").alias("left"), F.coalesce("right_class", "right").alias("right")))
+    members = (texts.join(near, "node", "left").withColumn("near", F.coalesce("class", "node")).drop("class")
+               .join(joined.withColumnRenamed("node", "near"), "near", "left")
+               .select("node", "copies", "doc_id", F.coalesce("class", "near").alias("class")))
     names = members.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("texts"))
     named = members.join(names, "class").select("node", "class_id", "copies", "texts")
     alone = F.col("node").isNull()
