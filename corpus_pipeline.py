@@ -21,9 +21,14 @@ from salesmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents without any letter, in which no language can be told.
+
+    Where no document names its language, nothing can be learned and every
+    text with letters is ambiguous; these stay too.
+    """
     model = fit_language_model(docs)
-    return docs.filter(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)
+    found = language_of(F.col("text"), model)
+    return docs.filter((found["lang_pred"] != UNDETERMINED) | found["ambiguous"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
