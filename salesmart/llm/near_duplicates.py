@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_PER_SKETCH = 6
-# Two centres meet every pair among fewer texts.
+# The centres meet every pair among fewer texts.
 CROWDED = 3
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
 
@@ -161,23 +161,41 @@ def pairs_with_centres(shared: DataFrame) -> DataFrame:
     return met.select(F.least("node", "centre").alias("left"), F.greatest("node", "centre").alias("right")).distinct()
 
 
-def pairs_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """(left, right): texts of different ``classes`` (node, class) that meet in smaller groups.
+def texts_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, class) of the texts in crowded sketches whose texts are in different ``classes`` (node, class)."""
+    crowded = (shared.filter(F.col("texts") >= CROWDED).select("node", "sketch").join(classes, "node", "left")
+               .withColumn("class", F.coalesce("class", "node")))
+    mixed = crowded.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most")
+    return crowded.join(mixed, "sketch").select("node", "class").distinct()
+
+
+def pairs_on_rare_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """(left, right): pairs of ``texts`` (node, class) of different classes, with all near duplicates among them.
 
     Near copies that have drifted apart may resemble neither centre of a
-    crowded sketch.  Its texts are grouped anew by every two sketches that they
-    share, which brings closer texts together, and meet the centres of these
-    groups.  Texts that are in one class already need no further link.
+    crowded sketch.  With every text's runs in one order, the rarest first,
+    near duplicates share one of their first runs; where the first shared one
+    stands tells how many more they can share.
     """
-    crowded = (shared.filter(F.col("texts") >= CROWDED).groupBy("node")
-               .agg(F.first("copies").alias("copies"), F.sort_array(F.collect_list("sketch")).alias("sketches")))
-    both = F.flatten(F.transform("sketches", lambda one, at: F.transform(
-        F.slice("sketches", at + 2, SKETCHES), lambda two: F.xxhash64(one, two))))
-    pairs = pairs_with_centres(with_centres(crowded.select("node", "copies", F.explode(both).alias("sketch"))))
-    for side in ("left", "right"):
-        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("class").alias(f"{side}_class")), side, "left")
-    return (pairs.filter(F.coalesce("left_class", "left") != F.coalesce("right_class", "right"))
-            .select("left", "right"))
+    @F.pandas_udf("array<long>")
+    def different(found: pd.Series) -> pd.Series:
+        return found.map(lambda packed: np.unique(np.frombuffer(packed, np.uint32)).astype(np.int64))
+
+    each = materialize(texts.join(runs, "node").select("node", "class", different("runs").alias("runs"))
+                       .select("node", "class", F.size("runs").alias("n"), F.explode("runs").alias("run")), "runs_between_classes")
+    counts = each.groupBy("run").agg(F.count("*").alias("texts")).filter("texts > 1")
+    ordered = (each.join(counts, "run").groupBy("node", "class", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "run"))).alias("runs")))
+    # The runs of no other text come first; none of them can be shared.
+    first = (ordered.select("node", "class", "n", F.size("runs").alias("common"), F.posexplode("runs").alias("at", "found"))
+             .select("node", "class", "n", F.col("found.run").alias("run"), (F.col("n") - F.col("common") + F.col("at")).alias("at"))
+             .filter(F.col("at") <= F.col("n") - F.ceil(SIMILARITY * F.col("n") - 1e-9)))
+    first = materialize(first, "rare_runs")
+    left, right = (first.select("run", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "class", "n", "at"))) for side in ("left", "right"))
+    most = F.least(F.col("left_n") - F.col("left_at"), F.col("right_n") - F.col("right_at"))
+    enough = most * (1 + SIMILARITY) >= SIMILARITY * (F.col("left_n") + F.col("right_n")) - 1e-6
+    return (left.join(right, (left["run"] == right["run"]) & (F.col("left_class") < F.col("right_class")) & enough)
+            .select(F.col("left_node").alias("left"), F.col("right_node").alias("right")).distinct())
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -214,7 +232,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     shared = materialize(with_centres(texts.select("node", "copies", F.explode("sketches").alias("sketch"))), "shared_sketches")
     runs = runs_of_nodes(shared, documents, texts)
     near = connected_classes(similar_pairs(pairs_with_centres(shared), runs))
-    between = similar_pairs(materialize(pairs_between_classes(shared, near), "pairs_between_classes"), runs)
+    between = similar_pairs(materialize(pairs_on_rare_runs(texts_between_classes(shared, near), runs), "pairs_between_classes"), runs)
     in_near = [near.select(F.col("node").alias(side), F.col("class").alias(f"{side}_class")) for side in ("left", "right")]
     joined = connected_classes(between.join(in_near[0], "left", "left").join(in_near[1], "right", "left").select(
         F.coalesce("left_class", "left").alias("left"), F.coalesce("right_class", "right").alias("right")))
