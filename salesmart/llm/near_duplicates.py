@@ -3,8 +3,9 @@
 A text is read as its runs of five words, each labelled with how often it has
 occurred before, so that repetitions count.  A sketch takes the six labelled
 runs with the smallest hashes and keeps them in text order; texts share it
-only if those runs are common to both and in the same order.  Texts that share
-any of the sketches are aligned, and linked if at least 0.8 of their runs match.
+only if those runs are common to both and in the same order.  Short texts have
+too few runs for that and meet on single runs.  Texts that share any of the
+sketches are aligned, and linked if at least 0.8 of their runs match.
 Linked texts form a class.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import md5
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_PER_SKETCH = 6
+# Texts of up to so many runs meet on single runs too.
+SHORT_RUNS = 50
 # The centres meet every pair among fewer texts.
 CROWDED = 3
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
@@ -59,6 +63,16 @@ def order_sketches(runs: np.ndarray) -> np.ndarray:
     return found
 
 
+def text_sketches(runs: np.ndarray) -> np.ndarray:
+    """The order sketches, and for a short text the single runs on which it meets every near duplicate."""
+    sketches = order_sketches(runs)
+    if len(runs) > SHORT_RUNS:
+        return sketches
+    # Of runs in one order for all texts, near duplicates share one of the first fifth.
+    first = len(runs) - ceil(SIMILARITY * len(runs) - 1e-9) + 1
+    return np.union1d(sketches, np.sort(mix(runs.astype(np.uint64)))[:first])
+
+
 def alignment_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of two texts' runs that match in order; 0 where it must be under ``least``.
 
@@ -96,7 +110,7 @@ def sketched_texts(documents: DataFrame) -> DataFrame:
         rows = []
         for text in texts:
             words = split_words(text)
-            rows.append((text_key(words), order_sketches(labelled_runs(words)).astype(np.int64) if words else None))
+            rows.append((text_key(words), text_sketches(labelled_runs(words)).astype(np.int64) if words else None))
         return pd.DataFrame(rows, columns=["node", "sketches"], dtype=object)
 
     return documents.select("doc_id", sketch("text").alias("found")).select("doc_id", "found.*")
