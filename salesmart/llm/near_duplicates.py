@@ -12,7 +12,7 @@ Linked texts form a class.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import md5
 from math import ceil
 
@@ -116,14 +116,14 @@ def sketched_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", sketch("text").alias("found")).select("doc_id", "found.*")
 
 
-def runs_of_texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, runs): the labelled runs of the texts in ``nodes`` (node, doc_id), one row each."""
+def runs_of_texts(documents: DataFrame, nodes: DataFrame, runs_of: Callable = labelled_runs) -> DataFrame:
+    """(node, runs): the runs, as ``runs_of`` reads them, of the texts in ``nodes`` (node, doc_id), one row each."""
     @F.pandas_udf("node long, runs binary")
     def read(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = split_words(text)
-            rows.append((text_key(words), labelled_runs(words).tobytes() if words else b""))
+            rows.append((text_key(words), runs_of(words).tobytes() if words else b""))
         return pd.DataFrame(rows, columns=["node", "runs"], dtype=object)
 
     wanted = nodes.select(F.col("doc_id").alias("_doc_id"), F.col("node").alias("_node"))
@@ -132,9 +132,9 @@ def runs_of_texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.first("runs").alias("runs"))
 
 
-def runs_of_nodes(nodes: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+def runs_of_nodes(nodes: DataFrame, documents: DataFrame, texts: DataFrame, runs_of: Callable = labelled_runs) -> DataFrame:
     """(node, runs) of the texts in ``nodes`` (node), written out; ``texts`` (node, doc_id) tells where a text stands."""
-    return materialize(runs_of_texts(documents, texts.join(nodes.select("node").distinct(), "node")), "runs_of_texts")
+    return materialize(runs_of_texts(documents, texts.join(nodes.select("node").distinct(), "node"), runs_of), "runs_of_texts")
 
 
 def with_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
