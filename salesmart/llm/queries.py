@@ -16,11 +16,13 @@ from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.passages import repeated_passages
 from salesmart.llm.quality import fit_quality_model, quality_of, training_labels
 from salesmart.llm.secrets import find_secrets
+from salesmart.llm.sentence_pieces import piece_digests
 from salesmart.llm.token_store import read_token_digests, write_token_store
 from salesmart.session import new_scratch_path
 from salesmart.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -28,6 +30,11 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def piece_model_path(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of public tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and keys in every document."""
     return find_secrets(read_table(spark, folder, "documents"))
@@ -89,3 +96,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_language_model(documents.filter(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def document_piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece counts of every document, with digests of its ids and of the text decoded from them."""
+    found = piece_digests(F.col("text"), piece_model_path())
+    return read_table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
