@@ -18,6 +18,7 @@ from salesmart.llm.quality import fit_quality_model, quality_of, training_labels
 from salesmart.llm.secrets import find_secrets
 from salesmart.llm.sentence_pieces import piece_digests
 from salesmart.llm.token_store import read_token_digests, write_token_store
+from salesmart.llm.whitening import grid_vectors, whiten
 from salesmart.session import new_scratch_path
 from salesmart.sources.tables import read_table
 
@@ -102,3 +103,8 @@ def document_piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Piece counts of every document, with digests of its ids and of the text decoded from them."""
     found = piece_digests(F.col("text"), piece_model_path())
     return read_table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first sixteen principal components, all with the same spread."""
+    return whiten(grid_vectors(read_table(spark, folder, "embeddings"), steps=64, shift=1_000_000))
