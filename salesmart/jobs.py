@@ -193,7 +193,7 @@ def clean_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One-row cleaning report of the extract."""
-    return C.clean_sales(_raw(spark, folder)).report
+    return C.quality_counts(_raw(spark, folder))
 
 
 def quarantine_unloadable_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,10 +254,7 @@ def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    clean = _clean_once(spark, folder)
-    dims = upserted_dimensions(star, clean)
-    return FX.resolve_fact_keys(FX.loadable_lines(clean), dims["dim_producto"], dims["dim_cliente"],
-                                dims["dim_envio"], dims["dim_tiempo"])
+    return FX.resolve_merged_keys(FX.loadable_lines(_clean(spark, folder)), star.dim_cliente, star.dim_envio)
 
 
 def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:

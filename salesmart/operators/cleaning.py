@@ -13,11 +13,14 @@ The steps run in a fixed order, because later steps depend on earlier ones:
 6. write fixed labels into missing descriptive fields;
 7. add calendar fields, unit price and the customer and shipping keys.
 
-Deduplication, medians and the mode see only the batch being cleaned.
+Deduplication, medians and the mode see only the batch being cleaned.  Several
+batches can be cleaned at once, each by itself: ``within`` names the columns
+that tell them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import calendar_columns, date_from_parts, mdy_parts
 from salesmart.functions.numbers import finite, number_text, round_half_even
 from salesmart.functions.text import normalize_text, strip_space
+from salesmart.operators.quantiles import exact_percentiles
 from salesmart.schemas import (
     DEFAULT_CURRENCY, FILL_LABELS, LINE_KEY, MONEY, SHIPPING_KEY_FIELDS,
     TEXT_COLUMNS, TEXT_NULL_TOKENS, UNKNOWN,
@@ -69,7 +73,7 @@ def customer_key(b2b: Column | str) -> Column:
     return F.when(c, F.lit("B2B")).otherwise(F.lit("B2C"))
 
 
-def type_report(raw: DataFrame) -> DataFrame:
+def type_report(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Normalise text and parse every typed field of raw report lines.
 
     Output: the 24 report fields under their clean names and types, plus the
@@ -86,16 +90,16 @@ def type_report(raw: DataFrame) -> DataFrame:
         mdy_parts("order_date").alias("_date_parts"),
         parse_b2b("b2b").alias("b2b"),
         strip_space("order_date").alias(RAW_DATE),
-        POSITION,
+        POSITION, *within,
     )
     cast = trimmed.select(
         *[F.when(~F.col(c).isin(TEXT_NULL_TOKENS), F.col(c)).alias(c) for c in TEXT_COLUMNS],
         *[F.col(f"_n_{c}").try_cast("double").alias(f"_d_{c}") for c in ("index", "qty", "amount")],
         date_from_parts("_date_parts").alias("order_date"),
-        "b2b", RAW_DATE, POSITION,
+        "b2b", RAW_DATE, POSITION, *within,
     )
     fin = cast.select(
-        *TEXT_COLUMNS, "order_date", "b2b", RAW_DATE, POSITION,
+        *TEXT_COLUMNS, "order_date", "b2b", RAW_DATE, POSITION, *within,
         *[finite(f"_d_{c}").alias(f"_f_{c}") for c in ("index", "qty", "amount")],
     )
     return fin.select(
@@ -108,7 +112,7 @@ def type_report(raw: DataFrame) -> DataFrame:
         "ship_city", "ship_state",
         repair_postal_code("ship_postal_code").alias("ship_postal_code"),
         "ship_country", "promotion_ids", "b2b", "fulfilled_by", "unnamed_22",
-        RAW_DATE, POSITION,
+        RAW_DATE, POSITION, *within,
     )
 
 
@@ -131,9 +135,9 @@ def keep_last(df: DataFrame, keys: list[str], order: str = POSITION) -> DataFram
     return df.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*df.columns)
 
 
-def dedupe_lines(typed: DataFrame) -> DataFrame:
+def dedupe_lines(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the first line in file order of each equal (order_id, sku, order_date, qty, amount)."""
-    return keep_first(typed, LINE_KEY)
+    return keep_first(typed, [*within, *LINE_KEY])
 
 
 def cancel_or_zero(status: Column, qty: Column) -> Column:
@@ -141,17 +145,12 @@ def cancel_or_zero(status: Column, qty: Column) -> Column:
     return F.coalesce(F.lower(status).contains("cancel"), F.lit(False)) | (qty == 0)
 
 
-def group_medians(lines: DataFrame, value: str, key: str) -> DataFrame:
-    """Exact median of the known ``value`` per non-null ``key``.
-
-    Spark's percentile aggregate keeps one count per distinct value and merges
-    partial maps, so a hot key costs memory in its distinct values, not rows.
-    """
-    return (lines.filter(F.col(value).isNotNull() & F.col(key).isNotNull())
-            .groupBy(key).agg(F.median(value).alias(f"_median_{key}")))
+def group_medians(lines: DataFrame, value: str, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Exact median of the known ``value`` per non-null ``key``."""
+    return exact_percentiles(lines, [*within, key], value, {f"_median_{key}": 0.5})
 
 
-def impute_amounts(lines: DataFrame) -> DataFrame:
+def impute_amounts(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Fill and round line amounts; adds ``amount_source``.
 
     Missing amounts of cancelled or zero-quantity lines become 0.  Remaining
@@ -170,13 +169,13 @@ def impute_amounts(lines: DataFrame) -> DataFrame:
         .when(F.col("amount").isNotNull(), F.lit("given")),
         "amount": F.when(zero_rule, F.lit(0.0)).otherwise(F.col("amount")),
     })
-    sku_medians = group_medians(step1, "amount", "sku")
-    category_medians = group_medians(step1, "amount", "category")
+    sku_medians = group_medians(step1, "amount", "sku", within)
+    category_medians = group_medians(step1, "amount", "category", within)
 
     known = step1.filter(F.col("amount").isNotNull())
     gaps = (step1.filter(F.col("amount").isNull())
-            .join(sku_medians, "sku", "left")
-            .join(category_medians, "category", "left")
+            .join(sku_medians, [*within, "sku"], "left")
+            .join(category_medians, [*within, "category"], "left")
             .withColumns({
                 AMOUNT_SOURCE: F.when(F.col("_median_sku").isNotNull(), F.lit("sku_median"))
                 .when(F.col("_median_category").isNotNull(), F.lit("category_median"))
@@ -188,17 +187,17 @@ def impute_amounts(lines: DataFrame) -> DataFrame:
     return filled.withColumn("amount", round_half_even(F.col("amount")).try_cast(MONEY))
 
 
-def currency_mode(lines: DataFrame) -> DataFrame:
-    """One row: the most frequent non-null currency (smallest on a tie), else the default."""
-    return lines.agg(F.coalesce(F.mode("currency", deterministic=True),
-                                F.lit(DEFAULT_CURRENCY)).alias("_fill_currency"))
+def currency_mode(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The most frequent non-null currency of each batch (smallest on a tie), else the default."""
+    mode = F.coalesce(F.mode("currency", deterministic=True), F.lit(DEFAULT_CURRENCY))
+    return lines.groupBy(*within).agg(mode.alias("_fill_currency"))
 
 
-def impute_currency(lines: DataFrame) -> DataFrame:
-    """Fill missing currencies with the batch mode; the one-row mode is broadcast."""
-    return (lines.crossJoin(F.broadcast(currency_mode(lines)))
-            .withColumn("currency", F.coalesce("currency", "_fill_currency"))
-            .drop("_fill_currency"))
+def impute_currency(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Fill missing currencies with the batch mode; the one-row mode of a single batch is broadcast."""
+    modes = currency_mode(lines, within)
+    filled = lines.join(modes, list(within)) if within else lines.crossJoin(F.broadcast(modes))
+    return filled.withColumn("currency", F.coalesce("currency", "_fill_currency")).drop("_fill_currency")
 
 
 def fill_labels(lines: DataFrame) -> DataFrame:
@@ -238,7 +237,7 @@ class CleanResult:
         return self.lines.select(*CLEAN_COLUMNS)
 
 
-def clean_lines(raw: DataFrame, cut_lineage: bool = True) -> DataFrame:
+def clean_lines(raw: DataFrame, cut_lineage: bool = True, within: Sequence[str] = ()) -> DataFrame:
     """Raw report lines to clean lines; keeps ``_pos``, ``_raw_date`` and ``amount_source``.
 
     The deduplicated lines feed five consumers (known amounts, gaps, two
@@ -247,11 +246,11 @@ def clean_lines(raw: DataFrame, cut_lineage: bool = True) -> DataFrame:
     and read back, so parsing and the deduplication shuffle run once, and a
     lost executor re-reads that table instead of re-running them.
     """
-    deduped = dedupe_lines(type_report(raw))
+    deduped = dedupe_lines(type_report(raw, within), within)
     if cut_lineage:
         from salesmart.session import materialize
         deduped = materialize(deduped, "deduplicated_lines")
-    imputed = impute_currency(impute_amounts(deduped))
+    imputed = impute_currency(impute_amounts(deduped, within), within)
     return add_derived(fill_labels(imputed))
 
 
@@ -287,3 +286,18 @@ def clean_sales(raw: DataFrame) -> CleanResult:
     """Clean a raw report: the clean lines and the cleaning report."""
     lines = clean_lines(raw)
     return CleanResult(lines=lines, report=cleaning_report(raw, lines))
+
+
+def quality_counts(raw: DataFrame) -> DataFrame:
+    """The cleaning report alone, from the columns that it needs and without imputing amounts.
+
+    Every gap is filled by imputation, so only a given amount too large for
+    the clean table can be missing afterwards.
+    """
+    columns = [*LINE_KEY, "ship_country", POSITION]
+    lines = dedupe_lines(type_report(raw).select(*columns))
+    given = F.col("amount").isNotNull()
+    counted = fill_labels(lines).withColumns({
+        AMOUNT_SOURCE: F.when(given, F.lit("given")).otherwise(F.lit("missing")),
+        "amount": F.when(given, round_half_even(F.col("amount"))).otherwise(F.lit(0.0)).try_cast(MONEY)})
+    return cleaning_report(raw, counted)
