@@ -321,6 +321,13 @@ def approx_numeric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_numeric_quartiles(_raw(spark, folder))
 
 
+def quartiles_from_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quartiles of the landing feed from the stored profiles of its files."""
+    from salesmart.operators.file_profiles import monthly_quartiles, store_file_profiles
+    from salesmart.session import new_scratch_path
+    return monthly_quartiles(store_file_profiles(read_table(spark, folder, "report_feed"), new_scratch_path(spark, "profiles")))
+
+
 def profile_raw_report(spark: SparkSession, folder: str) -> DataFrame:
     return P.profile_raw_report(_raw(spark, folder))
 
@@ -340,7 +347,8 @@ def unparseable_amount_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_report_quick_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return RT.raw_report_quick_stats(_raw(spark, folder))
+    """Amount total and top SKUs by units, after exporting four columns; the export's lines are counted too."""
+    return RT.raw_report_quick_stats(_raw(spark, folder), export_order_columns(spark, folder))
 
 
 def export_order_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,6 +459,10 @@ def ticket_below_history_alert(spark: SparkSession, folder: str) -> DataFrame:
     return A.ticket_below_history_alert(_star(spark, folder))
 
 
+def monthly_revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.revenue_change_causes(A.monthly_category_sales(_star(spark, folder)))
+
+
 def star_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total rows of each star table."""
     return table_counts(read_star(spark, folder))

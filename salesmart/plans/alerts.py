@@ -23,34 +23,33 @@ def _mes_of_index(idx):
     return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
 
 
-def effective_lines(star: Star, category: bool = False) -> DataFrame:
-    lines = star.lines(calendar=True, product=["category"] if category else None)
-    return lines.filter(is_effective())
+def effective_sums(star: Star, category: bool = False) -> DataFrame:
+    sums = star.sums(calendar=True, product=["category"] if category else None, positive=True)
+    return sums.filter(is_effective())
+
+
+def monthly_category_sales(star: Star) -> DataFrame:
+    """Effective revenue, units and lines per month and category."""
+    return effective_sums(star, category=True).groupBy("mes", "category").agg(
+        F.sum("amount").cast("decimal(22,2)").alias("revenue"), F.sum("quantity").alias("units"), F.sum("lines").alias("lines"))
 
 
 def revenue_cube_month_category(star: Star) -> DataFrame:
     """Revenue and lines per (month, category), per month, per category and in total.
 
     ``level`` is the grouping id: 0 pair, 1 month subtotal, 2 category
-    subtotal, 3 grand total.
+    subtotal, 3 grand total.  The subtotals are built from the pairs' sums.
     """
-    lines = effective_lines(star, category=True)
-    return (lines.cube("mes", "category")
+    return (monthly_category_sales(star).cube("mes", "category")
             .agg(F.grouping_id("mes", "category").cast("int").alias("level"),
-                 F.sum("amount").cast("decimal(22,2)").alias("revenue"),
-                 F.count(F.lit(1)).cast("long").alias("lines"))
+                 F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.sum("lines").alias("lines"))
             .select("mes", "category", "level", "revenue", "lines")
             .orderBy("level", "mes", "category"))
 
 
-def monthly_category_revenue(star: Star) -> DataFrame:
-    return (effective_lines(star, category=True).groupBy("mes", "category")
-            .agg(F.sum("amount").cast("decimal(22,2)").alias("revenue")))
-
-
 def leading_category_by_month(star: Star) -> DataFrame:
     """Per month, the category with the most effective revenue (ties: smallest name) and its share."""
-    per = monthly_category_revenue(star)
+    per = monthly_category_sales(star)
     w = Window.partitionBy("mes").orderBy(F.col("revenue").desc(), "category")
     ranked = per.select("*", F.row_number().over(w).alias("_r"),
                         F.sum("revenue").over(Window.partitionBy("mes")).alias("_month_total"))
@@ -61,7 +60,7 @@ def leading_category_by_month(star: Star) -> DataFrame:
 
 
 def monthly_revenue(star: Star) -> DataFrame:
-    return (effective_lines(star).groupBy("mes")
+    return (effective_sums(star).groupBy("mes")
             .agg(F.sum("amount").cast("decimal(22,2)").alias("revenue")))
 
 
@@ -96,17 +95,18 @@ def monthly_revenue_drop_alert(star: Star, threshold: float = 30.0) -> DataFrame
 def leading_category_slowdown(star: Star) -> DataFrame:
     """Months whose leading category grew less than it did the month before.
 
-    Growth is revenue over the previous calendar month's revenue minus one
-    (missing months count 0); only the leader's two previous months are
-    looked up, by equi-joins on the month index.
+    Growth is revenue over the previous calendar month's revenue minus one;
+    missing months count 0.
     """
-    per = monthly_category_revenue(star).withColumn("idx", _month_index())
-    leaders = leading_category_by_month(star).select("mes", "category", F.col("revenue").alias("r0"))
-    leaders = leaders.withColumn("idx", _month_index())
-    prev1 = per.select("category", (F.col("idx") + 1).alias("idx"), F.col("revenue").alias("r1"))
-    prev2 = per.select("category", (F.col("idx") + 2).alias("idx"), F.col("revenue").alias("r2"))
-    j = (leaders.join(prev1, ["category", "idx"], "left").join(prev2, ["category", "idx"], "left")
-         .fillna(0, subset=["r1", "r2"]))
+    months = Window.partitionBy("category").orderBy("idx")
+
+    def earlier(by: int):
+        return F.coalesce(F.max("revenue").over(months.rangeBetween(-by, -by)), F.lit(0))
+
+    leader = F.row_number().over(Window.partitionBy("mes").orderBy(F.col("revenue").desc(), "category"))
+    j = (monthly_category_sales(star).withColumn("idx", _month_index())
+         .select("mes", "category", F.col("revenue").alias("r0"), earlier(1).alias("r1"), earlier(2).alias("r2"),
+                 leader.alias("_place")).filter(F.col("_place") == 1))
     growth = (F.try_divide(F.col("r0"), F.when(F.col("r1") != 0, F.col("r1"))) - 1).cast("double")
     prev_growth = (F.try_divide(F.col("r1"), F.when(F.col("r2") != 0, F.col("r2"))) - 1).cast("double")
     out = j.select("mes", "category", growth.alias("growth"), prev_growth.alias("prev_growth"))
@@ -119,11 +119,9 @@ def cancellation_spike_alert(star: Star, sigmas: float = 2.0, months: int = 3) -
 
     The baseline needs all ``months`` previous calendar months to have facts.
     """
-    lines = star.lines(calendar=True, fact=())
-    cancelled = F.coalesce(F.lower("status").startswith("cancelled"), F.lit(False))
-    monthly = (lines.groupBy("mes")
-               .agg(F.count(F.lit(1)).cast("long").alias("lines"),
-                    F.count_if(cancelled).cast("long").alias("cancelled"))
+    cancelled = F.when(F.lower("status").startswith("cancelled"), F.col("lines"))
+    monthly = (star.sums(calendar=True).groupBy("mes")
+               .agg(F.sum("lines").alias("lines"), F.coalesce(F.sum(cancelled), F.lit(0)).alias("cancelled"))
                .withColumn("rate", F.col("cancelled") / F.col("lines"))
                .withColumn("idx", _month_index()))
     w = Window.orderBy("idx").rowsBetween(-months, -1)
@@ -146,7 +144,7 @@ def cancellation_spike_alert(star: Star, sigmas: float = 2.0, months: int = 3) -
 
 def ticket_below_history_alert(star: Star, factor: float = 0.8) -> DataFrame:
     """Months whose revenue per unit is below ``factor`` times the ratio of all earlier months."""
-    monthly = (effective_lines(star).groupBy("mes")
+    monthly = (effective_sums(star).groupBy("mes")
                .agg(F.sum("amount").alias("a"), F.sum("quantity").alias("q")))
     earlier = Window.orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
     out = monthly.select(

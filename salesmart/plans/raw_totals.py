@@ -76,13 +76,13 @@ def read_export(spark: SparkSession, path: str, columns: dict[str, str] = EXPORT
     return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
-def raw_report_quick_stats(raw: DataFrame, n: int = 5) -> DataFrame:
-    """Amount total and top SKUs by units in one long table: (stat, key, value)."""
+def raw_report_quick_stats(raw: DataFrame, exported: DataFrame, n: int = 5) -> DataFrame:
+    """Amount total, top SKUs by units and lines of the export in one long table: (stat, key, value)."""
+    def stat(df: DataFrame, name: str, value: str, key: str | None = None) -> DataFrame:
+        return df.select(F.lit(name).alias("stat"), (F.col(key) if key else F.lit(None).cast("string")).alias("key"),
+                         F.col(value).cast("double").alias("value"))
+
     total = raw_amount_total(raw)
-    top = raw_top_units(raw, n)
-    return (total.select(F.lit("amount_total").alias("stat"), F.lit(None).cast("string").alias("key"),
-                         F.col("total").alias("value"))
-            .unionByName(total.select(F.lit("amount_records").alias("stat"), F.lit(None).cast("string").alias("key"),
-                                      F.col("records").cast("double").alias("value")))
-            .unionByName(top.select(F.lit("top_units").alias("stat"), F.col("sku").alias("key"),
-                                    F.col("units").cast("double").alias("value"))))
+    return (stat(total, "amount_total", "total").unionByName(stat(total, "amount_records", "records"))
+            .unionByName(stat(raw_top_units(raw, n), "top_units", "units", "sku"))
+            .unionByName(stat(exported.agg(F.count(F.lit(1)).alias("lines")), "exported_lines", "lines")))

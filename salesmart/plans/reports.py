@@ -4,6 +4,9 @@ Two definitions of a sale are used: *not cancelled* lines (status present and
 not starting with 'cancelled' in any case; zero amounts and quantities kept)
 and *effective* sales (not cancelled, positive amount and quantity).  Money
 is summed as decimal(22,2) and rounded half away from zero.
+
+Reports sum facts by their dimension keys first (``Star.sums``) and join the
+dimensions to these sums.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from salesmart.plans.star import Star
 CATEGORY_VIEW = "ventas_por_categoria"
 
 
+def total(column: str):
+    """Sum of a money column."""
+    return F.sum(column).cast("decimal(22,2)")
+
+
 def money_ratio(num, den, scale: int = 2, precision: int = 24):
     """Rounded num / den as decimal; null when den is 0."""
     return F.round(F.try_divide(num, F.when(den != 0, den)), scale).cast(f"decimal({precision},{scale})")
@@ -27,10 +35,8 @@ def money_ratio(num, den, scale: int = 2, precision: int = 24):
 
 def monthly_sales_and_lines(star: Star) -> DataFrame:
     """Revenue and line count of not-cancelled sales per month, in date order."""
-    lines = star.lines(calendar=True).filter(is_not_cancelled())
-    return (lines.groupBy("mes")
-            .agg(F.sum("amount").alias("total_ventas"), F.count(F.lit(1)).alias("cantidad_ordenes"))
-            .select("mes", F.col("total_ventas").cast("decimal(22,2)"), F.col("cantidad_ordenes").cast("long"))
+    sums = star.sums(calendar=True).filter(is_not_cancelled())
+    return (sums.groupBy("mes").agg(total("amount").alias("total_ventas"), F.sum("lines").alias("cantidad_ordenes"))
             .orderBy("mes"))
 
 
@@ -41,15 +47,14 @@ def skus_above_history(star: Star) -> DataFrame:
     lines sums amounts and counts per SKU for all time and for that month;
     means are compared exactly as ``sum_last * n_all > sum_all * n_last``.
     """
-    latest = star.dim_tiempo.agg(F.max(F.trunc("date", "month")).alias("_latest"))
-    lines = (star.lines(product=[], calendar=True, fact=("amount",))
-             .filter(is_not_cancelled()))
-    in_last = F.trunc("date", "month") == F.col("_latest")
-    per_sku = (lines.crossJoin(F.broadcast(latest))
+    latest = star.dim_tiempo.agg(F.date_format(F.max("date"), "yyyy-MM").alias("_latest"))
+    sums = star.sums(product=[], calendar=True).filter(is_not_cancelled())
+    in_last = F.col("mes") == F.col("_latest")
+    per_sku = (sums.crossJoin(F.broadcast(latest))
                .groupBy("sku")
-               .agg(F.sum("amount").alias("sum_all"), F.count(F.lit(1)).alias("n_all"),
-                    F.sum(F.when(in_last, F.col("amount"))).alias("sum_last"),
-                    F.count_if(in_last).alias("n_last")))
+               .agg(total("amount").alias("sum_all"), F.sum("lines").alias("n_all"),
+                    F.sum(F.when(in_last, F.col("amount"))).cast("decimal(22,2)").alias("sum_last"),
+                    F.coalesce(F.sum(F.when(in_last, F.col("lines"))), F.lit(0)).alias("n_last")))
     beats = (F.col("sum_last").cast("decimal(38,2)") * F.col("n_all").cast("decimal(20,0)")
              > F.col("sum_all").cast("decimal(38,2)") * F.col("n_last").cast("decimal(20,0)"))
     return (per_sku.filter((F.col("n_last") > 0) & beats)
@@ -61,11 +66,9 @@ def skus_above_history(star: Star) -> DataFrame:
 
 def category_sales(star: Star) -> DataFrame:
     """Revenue, units and revenue per unit by category over not-cancelled lines."""
-    lines = star.lines(product=["category"]).filter(is_not_cancelled())
-    agg = lines.groupBy("category").agg(F.sum("amount").alias("amount_total"),
-                                        F.sum("quantity").alias("qty_total"))
-    return agg.select("category", F.col("amount_total").cast("decimal(22,2)"),
-                      F.col("qty_total").cast("long"),
+    sums = star.sums(product=["category"]).filter(is_not_cancelled())
+    agg = sums.groupBy("category").agg(total("amount").alias("amount_total"), F.sum("quantity").alias("qty_total"))
+    return agg.select("category", "amount_total", "qty_total",
                       money_ratio(F.col("amount_total"), F.col("qty_total")).alias("ticket_promedio"))
 
 
@@ -78,60 +81,59 @@ def category_sales_view(star: Star, view: str = CATEGORY_VIEW) -> DataFrame:
 
 def top_states_by_revenue(star: Star, n: int = 5) -> DataFrame:
     """Top states by not-cancelled revenue with their share of all states' revenue."""
-    lines = star.lines(shipping=["status", "ship_state"]).filter(is_not_cancelled())
-    per_state = lines.groupBy("ship_state").agg(F.sum("amount").alias("revenue_total"))
-    total = per_state.agg(F.sum("revenue_total").alias("_total"))
+    sums = star.sums(shipping=["status", "ship_state"]).filter(is_not_cancelled())
+    per_state = sums.groupBy("ship_state").agg(total("amount").alias("revenue_total"))
+    every = per_state.agg(total("revenue_total").alias("_total"))
     share = money_ratio(F.col("revenue_total") * 100, F.col("_total"))
-    return (per_state.crossJoin(F.broadcast(total))
-            .select("ship_state", F.col("revenue_total").cast("decimal(22,2)"),
+    return (per_state.crossJoin(F.broadcast(every))
+            .select("ship_state", "revenue_total",
                     share.alias("porcentaje_total"))
             .orderBy(F.col("revenue_total").desc(), "ship_state").limit(n))
 
 
 def top_skus_by_revenue(star: Star, n: int = 10) -> DataFrame:
     """The SKUs with the highest effective revenue, with their category."""
-    lines = star.lines(product=["category"]).filter(is_effective())
-    return (lines.groupBy("sku", "category").agg(F.sum("amount").cast("decimal(22,2)").alias("revenue_total"))
+    sums = star.sums(product=["category"], positive=True).filter(is_effective())
+    return (sums.groupBy("sku", "category").agg(total("amount").alias("revenue_total"))
             .orderBy(F.col("revenue_total").desc(), "sku").limit(n))
 
 
 def monthly_effective_revenue(star: Star) -> DataFrame:
     """Effective revenue per month, in date order."""
-    lines = star.lines(calendar=True).filter(is_effective())
-    return (lines.groupBy("mes").agg(F.sum("amount").cast("decimal(22,2)").alias("ventas_totales"))
+    sums = star.sums(calendar=True, positive=True).filter(is_effective())
+    return (sums.groupBy("mes").agg(total("amount").alias("ventas_totales"))
             .orderBy("mes"))
 
 
 def category_unit_ticket(star: Star) -> DataFrame:
     """Revenue per unit by category over effective sales (ratio of sums)."""
-    lines = star.lines(product=["category"]).filter(is_effective())
-    agg = lines.groupBy("category").agg(F.sum("amount").alias("a"), F.sum("quantity").alias("q"))
+    sums = star.sums(product=["category"], positive=True).filter(is_effective())
+    agg = sums.groupBy("category").agg(total("amount").alias("a"), F.sum("quantity").alias("q"))
     return (agg.select("category", money_ratio(F.col("a"), F.col("q")).alias("ticket_promedio"))
             .orderBy(F.col("ticket_promedio").desc(), "category"))
 
 
 def service_level_revenue(star: Star) -> DataFrame:
     """Effective revenue per shipping service level, reported as the sales channel."""
-    lines = star.lines(shipping=["status", "ship_service_level"]).filter(is_effective())
-    return (lines.groupBy(F.col("ship_service_level").alias("canal_venta"))
-            .agg(F.sum("amount").cast("decimal(22,2)").alias("revenue_total"))
+    sums = star.sums(shipping=["status", "ship_service_level"], positive=True).filter(is_effective())
+    return (sums.groupBy(F.col("ship_service_level").alias("canal_venta"))
+            .agg(total("amount").alias("revenue_total"))
             .orderBy(F.col("revenue_total").desc(), "canal_venta"))
 
 
 def revenue_by_customer_segment(star: Star) -> DataFrame:
     """Monthly not-cancelled revenue and lines per customer segment."""
-    lines = star.lines(calendar=True, customer=["customer_nk"]).filter(is_not_cancelled())
-    return (lines.groupBy("mes", "customer_nk")
-            .agg(F.sum("amount").cast("decimal(22,2)").alias("revenue"),
-                 F.count(F.lit(1)).cast("long").alias("lines"))
+    sums = star.sums(calendar=True, customer=["customer_nk"]).filter(is_not_cancelled())
+    return (sums.groupBy("mes", "customer_nk")
+            .agg(total("amount").alias("revenue"), F.sum("lines").alias("lines"))
             .orderBy("mes", "customer_nk"))
 
 
 def ticket_by_sales_channel(star: Star) -> DataFrame:
     """Effective revenue, units and revenue per unit per sales channel."""
-    lines = star.lines(shipping=["status", "sales_chanel"]).filter(is_effective())
-    agg = lines.groupBy("sales_chanel").agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
-    return agg.select("sales_chanel", F.col("revenue").cast("decimal(22,2)"), F.col("units").cast("long"),
+    sums = star.sums(shipping=["status", "sales_chanel"], positive=True).filter(is_effective())
+    agg = sums.groupBy("sales_chanel").agg(total("amount").alias("revenue"), F.sum("quantity").alias("units"))
+    return agg.select("sales_chanel", "revenue", "units",
                       money_ratio(F.col("revenue"), F.col("units")).alias("ticket_promedio"))
 
 
@@ -140,33 +142,32 @@ def category_revenue_concentration(star: Star) -> DataFrame:
 
     The window runs over one row per category (an aggregate), never over facts.
     """
-    lines = star.lines(product=["category"]).filter(is_not_cancelled())
-    per_cat = lines.groupBy("category").agg(F.sum("amount").cast("decimal(22,2)").alias("revenue"))
+    sums = star.sums(product=["category"]).filter(is_not_cancelled())
+    per_cat = sums.groupBy("category").agg(total("amount").alias("revenue"))
     order = Window.orderBy(F.col("revenue").desc(), "category")
     running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("revenue").over(Window.partitionBy())
+    every = F.sum("revenue").over(Window.partitionBy())
     return (per_cat.select("category", "revenue",
                            F.row_number().over(order).cast("int").alias("rank"),
-                           money_ratio((running * 100).cast("decimal(24,2)"), total.cast("decimal(22,2)")).alias("cum_share_pct"))
+                           money_ratio((running * 100).cast("decimal(24,2)"), every.cast("decimal(22,2)")).alias("cum_share_pct"))
             .orderBy("rank"))
 
 
 def monthly_state_revenue_share(star: Star) -> DataFrame:
     """Not-cancelled revenue of each shipping state per month and its share of the month."""
-    lines = star.lines(shipping=["status", "ship_state"], calendar=True).filter(is_not_cancelled())
-    states = lines.groupBy("mes", "ship_state").agg(F.sum("amount").cast("decimal(22,2)").alias("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy("mes")).cast("decimal(22,2)")
+    sums = star.sums(shipping=["status", "ship_state"], calendar=True).filter(is_not_cancelled())
+    states = sums.groupBy("mes", "ship_state").agg(total("amount").alias("revenue"))
+    of_month = F.sum("revenue").over(Window.partitionBy("mes")).cast("decimal(22,2)")
     return states.select("mes", "ship_state", "revenue",
-                         money_ratio((F.col("revenue") * 100).cast("decimal(24,2)"), total).alias("share_pct"))
+                         money_ratio((F.col("revenue") * 100).cast("decimal(24,2)"), of_month).alias("share_pct"))
 
 
 def cancellation_rate_by_service_level(star: Star) -> DataFrame:
     """Lines, cancelled lines and their share per month and shipping service level."""
-    lines = star.lines(shipping=["status", "ship_service_level"], calendar=True, fact=[])
-    cancelled = F.count_if(F.lower("status").startswith("cancelled")).cast("long")
-    total = F.count(F.lit(1)).cast("long")
-    return lines.groupBy("mes", "ship_service_level").agg(
-        total.alias("lines"), cancelled.alias("cancelled"), (cancelled / total).alias("rate"))
+    sums = star.sums(shipping=["status", "ship_service_level"], calendar=True)
+    cancelled = F.coalesce(F.sum(F.when(F.lower("status").startswith("cancelled"), F.col("lines"))), F.lit(0))
+    return sums.groupBy("mes", "ship_service_level").agg(
+        F.sum("lines").alias("lines"), cancelled.alias("cancelled"), (cancelled / F.sum("lines")).alias("rate"))
 
 
 def monthly_order_value(star: Star) -> DataFrame:
@@ -191,8 +192,8 @@ def restated_revenue(before: Star, after: Star, added: DataFrame) -> DataFrame:
     or stop counting.
     """
     def revenue(star: Star, name: str) -> DataFrame:
-        lines = star.lines(product=["category"], calendar=True).filter(is_effective())
-        return lines.groupBy("mes", "category").agg(F.sum("amount").alias(name))
+        sums = star.sums(product=["category"], calendar=True, positive=True).filter(is_effective())
+        return sums.groupBy("mes", "category").agg(F.sum("amount").alias(name))
 
     parts = [revenue(before, "revenue_before"), revenue(after, "revenue_after"),
              revenue(replace(after, fact_ventas=added), "new_revenue")]
@@ -202,3 +203,28 @@ def restated_revenue(before: Star, after: Star, added: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(22,2)").alias(n) for n in names])
     return sums.withColumn("restated_revenue", (
         F.col("revenue_after") - F.col("revenue_before") - F.col("new_revenue")).cast("decimal(22,2)"))
+
+
+def revenue_change_causes(monthly: DataFrame) -> DataFrame:
+    """Each month's change in revenue per category, split into the parts of units sold and of revenue per unit.
+
+    ``monthly`` has revenue and units per month ('YYYY-MM') and category.  The
+    units' part is what the change in units alone would have made at the old
+    revenue per unit; a category new in a month owes all of its revenue to it.
+    """
+    month = F.to_date(F.concat("mes", F.lit("-01")))
+    bounds = monthly.agg(F.min("mes").alias("_first"), F.max("mes").alias("_last"))
+    now = monthly.select("mes", "category", "revenue", "units")
+    # Every month is also the previous one of the month after it.
+    before = monthly.select(F.date_format(F.add_months(month, 1), "yyyy-MM").alias("mes"), "category",
+                            F.col("revenue").alias("prev_revenue"), F.col("units").alias("prev_units"))
+    both = (now.unionByName(before, allowMissingColumns=True).groupBy("mes", "category")
+            .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("units", "prev_units")],
+                 *[F.coalesce(F.max(c), F.lit(0)).cast("decimal(22,2)").alias(c) for c in ("revenue", "prev_revenue")]))
+    inside = both.crossJoin(F.broadcast(bounds)).filter((F.col("mes") > F.col("_first")) & (F.col("mes") <= F.col("_last")))
+    by_units = ((F.col("units") - F.col("prev_units")).cast("decimal(14,0)") * F.col("prev_revenue").cast("decimal(18,2)")
+                / F.col("prev_units").cast("decimal(14,0)"))
+    units_effect = F.when(F.col("prev_units") == 0, F.col("revenue")).otherwise(F.round(by_units, 2)).cast("decimal(22,2)")
+    change = (F.col("revenue") - F.col("prev_revenue")).cast("decimal(22,2)")
+    return inside.select("mes", "category", "revenue", "prev_revenue", change.alias("change"), units_effect.alias("units_effect"),
+                         (change - units_effect).cast("decimal(22,2)").alias("price_effect"))

@@ -47,20 +47,42 @@ class Star:
         picks broadcast or a shuffle join (with skew splitting) from their
         measured size.
         """
-        keys = ["id_envio"]
-        if product is not None:
-            keys.append("sku")
-        if calendar:
-            keys.append("date")
-        if customer is not None:
-            keys.append("cliente_id")
-        df = self.fact_ventas.select(*dict.fromkeys([*keys, *fact]))
+        keys = self._keys(product, calendar, customer)
+        df = self._dated(self.fact_ventas.select(*dict.fromkeys([*keys, *fact])), calendar)
+        return self._described(df, shipping, product, customer)
+
+    def sums(self, shipping: list[str] = ("status",), product: list[str] | None = None,
+             calendar: bool = False, customer: list[str] | None = None, positive: bool = False) -> DataFrame:
+        """As :meth:`lines`, but summed by dimension keys and month before the dimensions are joined.
+
+        ``lines``, ``amount`` and ``quantity`` hold the sums, so that large
+        dimensions meet partial sums instead of facts.  With ``positive``,
+        only facts with a positive amount and quantity are summed.
+        """
+        keys = self._keys(product, calendar, customer)
+        df = self.fact_ventas.select(*keys, "amount", "quantity")
+        df = self._dated(df.filter("amount > 0 and quantity > 0") if positive else df, calendar)
+        sums = df.groupBy(*[k for k in keys if k != "date"], *(["mes"] if calendar else [])).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
+        return self._described(sums, shipping, product, customer)
+
+    @staticmethod
+    def _keys(product: list[str] | None, calendar: bool, customer: list[str] | None) -> list[str]:
+        return ["id_envio", *(["sku"] if product is not None else []), *(["date"] if calendar else []),
+                *(["cliente_id"] if customer is not None else [])]
+
+    def _dated(self, df: DataFrame, calendar: bool) -> DataFrame:
+        """Facts of known dates with their month ('YYYY-MM')."""
+        if not calendar:
+            return df
+        df = df.join(F.broadcast(self.dim_tiempo.select("date", "year", "month")), "date")
+        return df.withColumn("mes", F.format_string("%04d-%02d", F.col("year"), F.col("month")))
+
+    def _described(self, df: DataFrame, shipping: list[str], product: list[str] | None,
+                   customer: list[str] | None) -> DataFrame:
         df = df.join(self.dim_envio.select("id_envio", *shipping), "id_envio")
         if product is not None:
             df = df.join(self.dim_producto.select("sku", *product), "sku")
-        if calendar:
-            df = df.join(F.broadcast(self.dim_tiempo.select("date", "year", "month")), "date")
-            df = df.withColumn("mes", F.format_string("%04d-%02d", F.col("year"), F.col("month")))
         if customer is not None:
             df = df.join(F.broadcast(self.dim_cliente.select("cliente_id", *customer)), "cliente_id")
         return df
