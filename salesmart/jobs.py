@@ -68,8 +68,9 @@ def _shipping(spark: SparkSession, folder: str) -> DataFrame:
     return D.shipping_dimension(lines.withColumn("shipping_nk", C.shipping_key()))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_lines(_raw(spark, folder))
+def _clean(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean lines; with ``columns``, without the other descriptive columns that cleaning does not need."""
+    return C.clean_lines(_raw(spark, folder), columns=columns)
 
 
 # ---- reading and parsing -------------------------------------------------
@@ -172,7 +173,7 @@ def add_calendar_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_unit_price(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per unit of every clean line."""
-    return _clean(spark, folder).select("source_row_id", "qty", "amount", "ticket_promedio")
+    return _clean(spark, folder, []).select("source_row_id", "qty", "amount", "ticket_promedio")
 
 
 def shipping_natural_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +184,7 @@ def shipping_natural_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytical_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines fit for analysis (no 'cancel' in status, positive amount and quantity)."""
-    return FL.analytical_sales(_clean(spark, folder)).select("source_row_id", "status", "qty", "amount")
+    return FL.analytical_sales(_clean(spark, folder, [])).select("source_row_id", "status", "qty", "amount")
 
 
 def clean_sales_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +199,7 @@ def cleaning_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_unloadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines without a valid date or row id, with the reason."""
-    return FX.quarantined_lines(_clean(spark, folder))
+    return FX.quarantined_lines(_clean(spark, folder, [C.RAW_DATE]))
 
 
 # ---- dimensions and facts ------------------------------------------------
@@ -249,12 +250,12 @@ def upserted_dimensions(star: Star, clean: DataFrame) -> dict[str, DataFrame]:
 def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines written once to the scratch folder, for jobs that read them several times."""
     from salesmart.session import materialize
-    return materialize(_clean(spark, folder), "clean")
+    return materialize(_clean(spark, folder, []), "clean")
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return FX.resolve_merged_keys(FX.loadable_lines(_clean(spark, folder)), star.dim_cliente, star.dim_envio)
+    return FX.resolve_merged_keys(FX.loadable_lines(_clean(spark, folder, [])), star.dim_cliente, star.dim_envio)
 
 
 def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,12 +276,12 @@ def skipped_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_facts_with_report(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded facts that no longer agree with the extract, field by field."""
     star = _star(spark, folder)
-    return FX.outdated_facts(_clean(spark, folder), star.fact_ventas, star.dim_envio)
+    return FX.outdated_facts(_clean(spark, folder, []), star.fact_ventas, star.dim_envio)
 
 
 def promotion_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales that each promotion accompanies, per category."""
-    return promotion_revenue(FL.analytical_sales(_clean(spark, folder)))
+    return promotion_revenue(FL.analytical_sales(_clean(spark, folder, ["promotion_ids"])))
 
 
 # ---- profile -------------------------------------------------------------

@@ -46,6 +46,9 @@ CLEAN_COLUMNS = [
     "ticket_promedio", "customer_nk", "shipping_nk",
 ]
 
+# What deduplication, imputation and the derived columns are made from.
+NEEDED_FOR_CLEANING = [*LINE_KEY, "source_row_id", "category", "currency", "b2b", *SHIPPING_KEY_FIELDS]
+
 # Internal columns carried beside the clean ones.
 RAW_DATE = "_raw_date"          # order_date text after trimming
 AMOUNT_SOURCE = "amount_source"  # how the final amount was obtained
@@ -237,7 +240,8 @@ class CleanResult:
         return self.lines.select(*CLEAN_COLUMNS)
 
 
-def clean_lines(raw: DataFrame, cut_lineage: bool = True, within: Sequence[str] = ()) -> DataFrame:
+def clean_lines(raw: DataFrame, cut_lineage: bool = True, within: Sequence[str] = (),
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Raw report lines to clean lines; keeps ``_pos``, ``_raw_date`` and ``amount_source``.
 
     The deduplicated lines feed five consumers (known amounts, gaps, two
@@ -245,8 +249,14 @@ def clean_lines(raw: DataFrame, cut_lineage: bool = True, within: Sequence[str]
     written once to the session's scratch folder (``spark.checkpoint.dir``)
     and read back, so parsing and the deduplication shuffle run once, and a
     lost executor re-reads that table instead of re-running them.
+
+    ``columns`` names the descriptive columns that the caller needs; others
+    are left out before anything is shuffled.
     """
-    deduped = dedupe_lines(type_report(raw, within), within)
+    typed = type_report(raw, within)
+    if columns is not None:
+        typed = typed.select(*dict.fromkeys([*within, *NEEDED_FOR_CLEANING, *columns, POSITION]))
+    deduped = dedupe_lines(typed, within)
     if cut_lineage:
         from salesmart.session import materialize
         deduped = materialize(deduped, "deduplicated_lines")
