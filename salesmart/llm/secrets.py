@@ -9,6 +9,7 @@ without such trigrams, like long runs of hexadecimal digits, search every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as node_types
@@ -42,6 +43,8 @@ MORE_RULES = [
 ]
 RULES = BASE_RULES + MORE_RULES
 MASK = "[secret]"
+# Elements that running() folds at a time.
+BLOCK = 256
 
 
 def required_trigrams(pattern: str) -> list[frozenset[str]]:
@@ -101,26 +104,51 @@ def candidates(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     return met.select("doc_id", kinds.alias("kinds")).filter(F.size("kinds") > 0)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, even where functions over arrays mention it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array of the running results of ``combine``, from 0, over an array of int.
+
+    A fold copies what it has gathered at every element.  Folding blocks, and
+    then the last results of the blocks, keeps the time near the array's length.
+    """
+    def last(done: Column) -> Column:
+        return F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+
+    def fold(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda done, value: F.array_append(done, combine(last(done), value)))
+
+    def join(blocks: Column) -> Column:
+        return once(fold(F.transform(blocks, last)), lambda totals: F.flatten(F.transform(blocks, lambda block, at: once(
+            F.coalesce(F.get(totals, at - 1), F.lit(0)), lambda before: F.transform(block, lambda value: combine(before, value))))))
+
+    return once(values, lambda v: once(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda at: fold(F.slice(v, at * BLOCK + 1, BLOCK))), join))
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of structs (start, order, kind, end) of a rule's matches; places count characters.
 
     The parts between matches and the matches themselves, laid end to end,
     give the places.
     """
+    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     parts = F.arrays_zip(F.split(text, rule.pattern).alias("between"),
                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("found"))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    sizes = F.transform(parts, lambda part: F.struct(
+        F.char_length(part["between"]).alias("between"), F.coalesce(F.char_length(part["found"]), F.lit(0)).alias("found"),
+        F.coalesce(F.char_length(F.regexp_extract(part["found"], rule.pattern, rule.group)) >= rule.least, F.lit(False)).alias("kept")))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["between"])
-        end = start + F.coalesce(F.char_length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        size = F.char_length(F.regexp_extract(part["found"], rule.pattern, rule.group))
-        return F.struct(end.alias("at"), F.when(size >= rule.least, F.array_append(done["spans"], span))
-                        .otherwise(done["spans"]).alias("spans"))
+    def spans(size: Column) -> Column:
+        ends = running(F.transform(size, lambda part: part["between"] + part["found"]), lambda total, value: total + value)
+        placed = F.zip_with(size, ends, lambda part, end: F.when(part["kept"], F.struct(
+            (end - part["found"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))))
+        return F.array_compact(placed)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), once(sizes, spans)).otherwise(none)
 
 
 def with_secret_spans(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -171,14 +199,18 @@ def mask_secrets(documents: DataFrame, text_length: str | None = None) -> DataFr
     """
     text = F.col("row.text")
 
-    def add(done: Column, span: Column) -> Column:
-        begin = F.greatest(done["at"], span["start"])
-        new = F.concat(done["text"], F.substr(text, done["at"] + 1, begin - done["at"]),
-                       F.when(span["start"] >= done["at"], F.lit(MASK)).otherwise(F.lit("")))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("text"))
+    # With four bytes to every character, a piece is cut out without reading what stands before it.
+    def piece(wide: Column, begin: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, begin * 4 + 1, (end - begin) * 4), "UTF-32")
+
+    def without_spans(wide: Column) -> Column:
+        covered = running(F.transform("spans", lambda span: span["end"]), lambda most, end: F.greatest(most, end))
+        return once(covered, lambda ends: F.concat(
+            F.array_join(F.transform("spans", lambda span, at: once(F.coalesce(F.get(ends, at - 1), F.lit(0)), lambda done: F.when(
+                span["start"] >= done, F.concat(piece(wide, done, span["start"]), F.lit(MASK))).otherwise(""))), ""),
+            piece(wide, F.get(ends, F.size(ends) - 1), F.char_length(text))))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
-                         lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+    masked = once(F.encode(text, "UTF-32"), without_spans)
     found = with_secret_spans(documents)
     changed = F.size("spans") > 0
     found = found.withColumn("masked", F.when(changed, masked).otherwise(text))
