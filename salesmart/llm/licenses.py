@@ -26,17 +26,45 @@ BASE_PHRASES = {
 MORE_PHRASES = {
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "apache license": "apache",
+    "isc license": "isc",
+    "mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd-2-clause",
+    "2 clause bsd": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "3 clause bsd": "bsd-3-clause",
+    "redistribution and use in source and binary forms": "bsd",
+    "creative commons zero": "cc0",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
     "all rights reserved": "all-rights-reserved",
 }
 # Words of the tag that announces a licence expression.
 TAG = "spdx license identifier"
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+# Names that licence expressions use: families of licences, with versions and variants behind a hyphen.
+_NAME = re.compile(
+    r"(?:0bsd|afl|agpl|apache|apsl|artistic|blueoak|bsd|bsl|busl|cc|cc0|cddl|cecill|cpl|ecl|epl|eupl|gfdl|gpl|hpnd|ijg|isc|"
+    r"lgpl|lppl|licenseref|mit|mpl|ms|mulanpsl|ncsa|odbl|ofl|openssl|osl|php|postgresql|psf|python|ruby|sspl|unicode|"
+    r"unlicense|upl|vim|w3c|wtfpl|x11|zlib|zpl)(?:-[a-z0-9.+-]+)?\+?")
 
 # How freely a text under the licence may be reused, from 0 to 1, by the start of its label.
-FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "cc-by-nc": 0.2, "cc-by": 0.9,
+FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "bsl": 1.0, "cc0": 1.0, "cc-by": 0.9,
+           "cc-by-sa": 0.6, "cc-by-nc": 0.2, "cc-by-nd": 0.1, "epl": 0.6, "gfdl": 0.3,
            "mpl": 0.6, "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "all-rights-reserved": 0.0}
 UNKNOWN_FREEDOM = 0.1
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -63,8 +91,9 @@ def freedom_of(label: str) -> float:
 def to_postfix(expression: str) -> list[str]:
     """Shunting-yard: licences and operators of an expression in postfix order.
 
-    The expression ends where another licence follows without an operator, as
-    in a comment that goes on in prose.  Unclosed brackets are closed.
+    The expression ends where another licence follows without an operator, or
+    at a word that names no licence, as in a comment that goes on in prose.
+    What WITH adds must be called an exception.  Unclosed brackets are closed.
     """
     output: list[str] = []
     waiting: list[str] = []
@@ -88,7 +117,8 @@ def to_postfix(expression: str) -> list[str]:
             waiting.append(token)
             after_licence = False
         else:
-            if after_licence:
+            exception = bool(waiting) and waiting[-1] == "with"
+            if after_licence or not ("exception" in token if exception else _NAME.fullmatch(token)):
                 break
             output.append(token)
             after_licence = True
@@ -120,16 +150,22 @@ def scan_licenses(text: str | None) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of one text."""
     words = split_words(text)
     line = f" {b' '.join(words).decode('latin-1')} "
-    base, labels, freedoms, starts, tagged = set(), set(), [], [], False
+    base, labels, freedoms, starts, tagged, notices = set(), set(), [], [], False, []
     for end, (length, label, is_base) in _automaton().iter(line):
         if label is None:
             tagged = True
             continue
-        labels.add(label)
-        freedoms.append(freedom_of(label))
         if is_base:
             base.add(label)
             starts.append(end - length)
+        notices.append((end - length, -end, label, is_base))
+    reached = 0
+    for _, end, label, is_base in sorted(notices):
+        # A notice inside a longer one, like "apache license", says nothing of its own.
+        if is_base or -end > reached:
+            labels.add(label)
+            freedoms.append(freedom_of(label))
+        reached = max(reached, -end)
     for found in _EXPRESSION.finditer(text) if tagged else ():
         if value := evaluate(to_postfix(found[1])):
             labels |= value[0]
