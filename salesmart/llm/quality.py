@@ -25,6 +25,8 @@ LEARNING_RATE = 0.02
 DECAY = 1e-4
 # Documents from which a model learns at most; the smallest hashes of their ids are taken.
 TRAINING_DOCUMENTS = 3000
+# A document of more passages is learned from so many, spread over its text; scores always use all.
+TRAINING_PASSAGES = 200
 
 # Kinds of byte, counted per passage.
 _GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", "\t\r", ".", ",",
@@ -145,16 +147,21 @@ def training_labels(labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> D
     return usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents)
 
 
+def evenly_spaced(passages: np.ndarray, most: int = TRAINING_PASSAGES) -> np.ndarray:
+    """At most ``most`` of a text's passages, spread from its first to its last."""
+    return passages if len(passages) <= most else passages[np.linspace(0, len(passages) - 1, most).astype(int)]
+
+
 def fit_quality_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Learn from ``labelled`` (doc_id, text, quality).
 
     At most ``documents`` rows are used, those whose ids have the smallest
-    hashes; only their passage features reach the driver.  Rows without a
-    label of 0 or 1 are left out.  Without any row the model scores 0.5.
+    hashes; only features of at most ``TRAINING_PASSAGES`` passages of each
+    reach the driver.  Rows without a label of 0 or 1 are left out.  Without any row the model scores 0.5.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["passages"] = [passage_features(t).tobytes() for t in batch["text"]]
+            batch["passages"] = [evenly_spaced(passage_features(t)).tobytes() for t in batch["text"]]
             yield batch[["position", "quality", "passages"]]
 
     usable = labelled.filter("quality in (0, 1)").select(
