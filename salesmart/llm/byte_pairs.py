@@ -240,18 +240,21 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
-def round_trip_digests(text: Column, vocabulary: str) -> Column:
+def round_trip_digests(text: Column, vocabulary: str, keep_ids: bool = False) -> Column:
     """Struct (n_tokens, ids_sha256, decoded_sha256): a text encoded, and its ids decoded again.
 
     Encoding and decoding in one step keeps ids and texts inside the task, so
-    that only the digests are moved.
+    that only the digests are moved.  With ``keep_ids`` the struct also has
+    ``ids``, as :func:`encoded` writes them.
     """
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    columns = ["n_tokens long", "ids_sha256 string", "decoded_sha256 string", *["ids binary"] * keep_ids]
+
+    @F.pandas_udf(", ".join(columns))
     def digest(texts: pd.Series) -> pd.DataFrame:
         pairs = load_byte_pairs(vocabulary)
         rows = []
         for ids in pairs.encode_all(texts):
-            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest(), ids)[:len(columns)])
+        return pd.DataFrame(rows, columns=[column.split()[0] for column in columns])
 
     return digest(text)
