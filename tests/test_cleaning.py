@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_mdy_date
 from salesmart.functions.keys import KEY_NAMESPACE, name_uuid
-from salesmart.functions.numbers import parse_number
+from salesmart.functions.numbers import number_text, parse_number
 from salesmart.functions.text import normalize_text
 from salesmart.operators import cleaning as C
 from salesmart.operators import filters as FL
@@ -73,6 +73,11 @@ def test_numbers(spark):
     assert got == [647.62, 1.5, 1000.0, None, None, None, None, -1.0, 0.5, None, None, None, None]
 
 
+def test_text_that_is_no_number_is_not_cast(spark):
+    df = spark.createDataFrame([(" 7 ",), ("Shipped",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(number_text("t")).collect()] == ["7", None, None, None]
+
+
 def test_quantity_and_row_id(spark):
     raw = make_report(spark, [{"index": "3.0", "qty": "2.7"}, {"index": "3.5", "qty": "-1.9"},
                               {"index": "n/a", "qty": "x"}, {"index": "7", "qty": None}])
