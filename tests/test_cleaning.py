@@ -11,6 +11,7 @@ from salesmart.functions.keys import KEY_NAMESPACE, name_uuid
 from salesmart.functions.numbers import number_text, parse_number
 from salesmart.functions.text import normalize_text
 from salesmart.operators import cleaning as C
+from salesmart.operators import facts as FX
 from salesmart.operators import filters as FL
 from tests.conftest import make_report
 
@@ -125,3 +126,23 @@ def test_dedupe_keeps_first_in_file_order_regardless_of_partitioning(spark):
     raw = make_report(spark, rows).repartition(7)
     kept = C.dedupe_lines(C.type_report(raw)).collect()
     assert len(kept) == 1 and kept[0].status == "s0"
+
+
+def test_only_lines_that_may_repeat_are_gathered(spark, tmp_path):
+    line = {"order_date": "01-01-22", "qty": "1", "sku": "A"}
+    rows = [{"index": str(i), "order_id": f"O{i}", "amount": "5", **line} for i in range(200)]
+    rows += [{"index": "200", "order_id": "O7", "amount": "5.0", **line},
+             {"index": "201", "order_id": None, "amount": "0", **line}, {"index": "202", "order_id": None, "amount": "-0", **line}]
+    C.type_report(make_report(spark, rows)).write.parquet(str(tmp_path / "typed"))
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    once, others = ({r.source_row_id for r in part.collect()} for part in C.split_repeated(typed, C.LINE_KEY))
+    assert {7, 200, 201, 202} <= others and len(others) < 10
+    assert once | others == set(range(203)) and not once & others
+    assert {r.source_row_id for r in C.dedupe_written_lines(typed).collect()} == set(range(203)) - {200, 202}
+
+
+def test_lines_to_append_are_the_first_of_keys_not_loaded(spark):
+    lines = spark.createDataFrame([(1, 10), (2, 11), (2, 12), (3, 13), (None, 14)], "source_row_id long, _pos long")
+    # The loaded facts keep row ids in a narrower type.
+    loaded = spark.createDataFrame([(3,), (None,)], "source_row_id int")
+    assert sorted(r._pos for r in FX.unloaded_lines(loaded, lines).collect()) == [10, 11]
