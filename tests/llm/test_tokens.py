@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.byte_pairs import BytePairs, decoded, encoded, round_trip_digests
 from salesmart.llm.queries import vocabulary_path
-from salesmart.llm.token_store import compress, expand, read_documents, read_token_digests, write_token_store
+from salesmart.llm.token_store import LibraryEncoder, compress, expand, read_documents, read_token_digests, write_token_store
 from salesmart.session import new_scratch_path
 
 ODD = ["", " ", "a  b", "a \n b\n\n c ", "\t\ty  ", "it's we'll 12 3,4", "<|endoftext|>hi<|endoftext|> there", "a\x1c b\x1d",
@@ -45,6 +45,22 @@ def test_any_text(library, pairs, text):
     assert pairs.decode(np.array(ids[1:], "<u4").tobytes()) == library.decode(ids[1:], skip_special_tokens=False)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return LibraryEncoder(vocabulary_path())
+
+
+WORDS = st.sampled_from([" ", "\n", "word", "été", "日本", ".", "'s", "7", "\x1c", "\x85", "\u0301", "Ā", "\x7f", "a.\nB", " it'\n"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.lists(WORDS, max_size=12).map("".join), max_size=4))
+def test_words_beside_marks_and_line_breaks(library, pairs, encoder, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for known in (pairs, encoder):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in known.encode_all(texts)] == expected
+
+
 def test_columns(spark):
     documents = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "doc_id long, text string")
     path = vocabulary_path()
