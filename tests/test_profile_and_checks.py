@@ -29,6 +29,25 @@ def test_null_shares_and_findings(golden):
     assert [found[k] for k in (("repeated_key", "order_id"), ("zero_quantity", "qty"), ("invalid_date", "order_date"))] == [1, 1, 0]
 
 
+def test_value_counts_tell_numbers_from_words(spark):
+    values = ["1", " -2 ", "2.5", "1e999", "inf", " +INF ", "info", "nan", "True", "7 up", "\u00a03", None]
+    raw = spark.createDataFrame([(v,) for v in values], "qty string")
+    found = profiling.value_counts_by_column(raw, ["qty"]).first()
+    assert (found.rows, found.filled, found.ints, found.floats, found.bools) == (12, 10, 3, 6, 1)
+
+
+def test_the_profile_reads_the_report_once_for_figures_of_several_sections(spark, golden, tmp_path, capsys):
+    path = str(tmp_path / "report")
+    golden.drop("_pos").write.parquet(path)
+    raw = read_report(spark, path)
+    profile = profiling.profile_raw_report(raw)
+    profile.explain("formatted")
+    assert capsys.readouterr().out.count(f"{path}]") == 1
+    shown = {(r.section, r.column): r.value for r in profile.collect()}
+    assert shown["null_pct", "amount"] == '{"null_pct":28.57}' and shown["finding", "sparse_column:amount"] == '{"value":28.57}'
+    assert shown["repeated_order_ids", None] == '{"repeated_rows":1}' and shown["finding", "repeated_key:order_id"] == '{"value":1.0}'
+
+
 def test_csv_reports_keep_text_and_name_missing_columns(spark, tmp_path):
     def write(name, columns):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
