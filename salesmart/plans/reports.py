@@ -11,9 +11,6 @@ dimensions to these sums.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,18 +188,26 @@ def restated_revenue(before: Star, after: Star, added: DataFrame) -> DataFrame:
     load overwrites attributes, so their sales can move to another category
     or stop counting.
     """
-    def revenue(star: Star, name: str) -> DataFrame:
-        sums = star.sums(product=["category"], calendar=True, positive=True).filter(is_effective())
-        return sums.groupBy("mes", "category").agg(F.sum("amount").alias(name))
-
-    parts = [revenue(before, "revenue_before"), revenue(after, "revenue_after"),
-             revenue(replace(after, fact_ventas=added), "new_revenue")]
-    names = ["revenue_before", "revenue_after", "new_revenue"]
-    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    sums = every.groupBy("mes", "category").agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(22,2)").alias(n) for n in names])
-    return sums.withColumn("restated_revenue", (
-        F.col("revenue_after") - F.col("revenue_before") - F.col("new_revenue")).cast("decimal(22,2)"))
+    def both(table: str, *columns: str) -> DataFrame:
+        """A dimension's rows before and after the load."""
+        states = [getattr(star, table).select(*columns, F.lit(state).alias("loaded")) for star, state in ((before, False), (after, True))]
+        return states[0].unionByName(states[1])
+
+    # Every fact is shuffled once for both states; a load never changes the facts that were there before.
+    facts = [rows.filter("amount > 0 and quantity > 0").select("id_envio", "sku", "date", "amount", F.lit(is_new).alias("new"))
+             for rows, is_new in ((before.fact_ventas, False), (added, True))]
+    shipping = both("dim_envio", "id_envio", "status").filter(is_not_cancelled()).drop("status")
+    dates = both("dim_tiempo", "date", "year", "month").select(
+        "date", "loaded", F.format_string("%04d-%02d", F.col("year"), F.col("month")).alias("mes"))
+    sums = (facts[0].unionByName(facts[1]).join(shipping, "id_envio").filter("loaded or not new")
+            .join(F.broadcast(dates), ["date", "loaded"])
+            .groupBy("sku", "mes", "loaded", "new").agg(F.sum("amount").alias("amount")))
+    sold = sums.join(both("dim_producto", "sku", "category"), ["sku", "loaded"])
+    revenue = {"revenue_before": ~F.col("loaded"), "revenue_after": F.col("loaded"), "new_revenue": F.col("new")}
+    return (sold.groupBy("mes", "category")
+            .agg(*[F.sum(F.when(part, F.col("amount")).otherwise(0)).cast("decimal(22,2)").alias(name) for name, part in revenue.items()])
+            .withColumn("restated_revenue", (
+                F.col("revenue_after") - F.col("revenue_before") - F.col("new_revenue")).cast("decimal(22,2)")))
 
 
 def revenue_change_causes(monthly: DataFrame) -> DataFrame:

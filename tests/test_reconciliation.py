@@ -13,6 +13,7 @@ from salesmart.plans import load as L
 from salesmart.plans.promotions import promotion_revenue
 from salesmart.plans.reports import monthly_order_value, restated_revenue
 from salesmart.plans.star import Star
+from salesmart.schemas import STAR_SCHEMAS
 from salesmart.session import new_scratch_path
 from salesmart.sources.warehouse import open_warehouse
 from salesmart.streaming import landing as S
@@ -118,3 +119,12 @@ def test_an_empty_landing_folder_gives_empty_results(spark):
     windows, late = S.daily_windows(spark, *paths())
     assert windows.isEmpty() and late.isEmpty() and S.dedupe_feed(spark, *paths()).isEmpty()
     assert set(S.cleaning_counts(spark, *paths()).first()) == {0}
+
+
+def test_restated_revenue_reads_the_facts_once_for_both_states(spark, capsys):
+    folder = new_scratch_path(spark, "star")
+    for name, schema in STAR_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}")
+    star = Star.of({name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in STAR_SCHEMAS.items()})
+    restated_revenue(star, star, spark.createDataFrame([], STAR_SCHEMAS["fact_ventas"])).explain("formatted")
+    assert capsys.readouterr().out.count("/fact_ventas]") == 1
